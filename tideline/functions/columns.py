@@ -58,7 +58,7 @@ def strict_date(c: str | Column) -> Column:
     February) are all NULL.
     """
     s = strip_space(c)
-    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def log_ratio(num: str | Column, den: str | Column) -> Column:
