@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline import settings
 from tideline.operators import requests as rq
@@ -28,6 +29,13 @@ SUMMARY_COLS = ["run_id", "portfolio", "symbol", "rows", "first_date", "last_dat
                 "volatility", "downside_volatility", "sharpe", "sortino"]
 
 
+def summary_schema() -> T.StructType:
+    """Schema of the per-run summary (one row per run and portfolio)."""
+    types = {"run_id": T.LongType(), "portfolio": T.StringType(), "symbol": T.StringType(),
+             "rows": T.LongType(), "first_date": T.DateType(), "last_date": T.DateType()}
+    return T.StructType([T.StructField(c, types.get(c, T.DoubleType())) for c in SUMMARY_COLS])
+
+
 def validated_requests(spark: SparkSession, root: str) -> DataFrame:
     return rq.validate(read_run_requests(spark, root), known_symbols(read_instruments(spark, root)))
 
@@ -157,6 +165,13 @@ def run_sweep(spark: SparkSession, clean: DataFrame, runs: DataFrame, out: str)
     return sinks.read_back(spark, f"{out}/summary", summary)
 
 
+def sweep_summary(base: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per-run summary of a set of runs over an indicator base, without writing per-run tables."""
+    params, run_map = grouped_runs(runs)
+    daily = sweep.sweep_daily(base, params)
+    return request_summary(st.stats_and_totals(daily, SWEEP_KEY), run_map)
+
+
 def backtest_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every valid request as its own backtest; per-run tables written, summary returned."""
     out = out or run_dir(spark, "backtest_requests")
