@@ -24,42 +24,55 @@ def settle_values(side: np.ndarray, close: np.ndarray, unit_pnl: np.ndarray, cap
     Returns ``(trade_qty, realised_pnl, balance)``: profit is the per-share
     profit times the quantity held coming into the row; the balance is the
     capital plus all realised profit so far; a new position takes
-    ``rint(balance / close)`` shares, cash takes 0.
+    ``balance / close`` shares rounded half to even (Python's ``round``), cash
+    takes 0.
     """
-    n = len(side)
-    qty = np.zeros(n, dtype="int64")
-    pnl = np.zeros(n, dtype="float64")
-    bal = np.zeros(n, dtype="float64")
+    qty, pnl, bal = [], [], []
     held = 0
     cum = 0.0
-    for i in range(n):
-        p = float(unit_pnl[i]) * held
+    for s, c, u in zip(side.tolist(), close.tolist(), unit_pnl.tolist()):
+        p = u * held
         cum += p
         b = capital + cum
-        held = int(np.rint(b / close[i])) if side[i] != 0 else 0
-        qty[i], pnl[i], bal[i] = held, p, b
-    return qty, pnl, bal
+        held = round(b / c) if s != 0 else 0
+        qty.append(held)
+        pnl.append(p)
+        bal.append(b)
+    return (np.array(qty, dtype="int64"), np.array(pnl, dtype="float64"), np.array(bal, dtype="float64"))
 
 
 def _fold(key: Sequence[str], df: DataFrame) -> DataFrame:
-    fields = {f.name: f for f in df.schema.fields}
-    schema = T.StructType(
-        [fields[k] for k in key]
-        + [T.StructField("date", T.DateType()), T.StructField("_qty", T.LongType()),
-           T.StructField("_pnl", T.DoubleType())]
-    )
+    """Attach ``_qty`` and ``_pnl`` to every row; non-NULL ``_qty`` marks a settled row.
+
+    One grouped pass per key receives all of its rows (the input is already
+    clustered by key, so no shuffle precedes it) and loops over the settled
+    rows only: the first row and rows whose side changes.  Dates travel as day
+    numbers, so the pass exchanges numeric Arrow columns apart from the key.
+    """
+    df = df.withColumn("_day", F.unix_date("date")).drop("date")
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("_qty", T.LongType()),
+                                                    T.StructField("_pnl", T.DoubleType())])
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        qty, pnl, _ = settle_values(pdf["side"].to_numpy(), pdf["close"].to_numpy(dtype="float64"),
-                                    pdf["unit_pnl"].to_numpy(dtype="float64"),
+        n = len(pdf)
+        order = np.argsort(pdf["_day"].to_numpy(), kind="stable")
+        marks = (pdf["changed"].to_numpy(dtype=bool) | pdf["is_first"].to_numpy(dtype=bool))[order]
+        sel = order[marks]
+        qty, pnl, _ = settle_values(pdf["side"].to_numpy()[sel], pdf["close"].to_numpy(dtype="float64")[sel],
+                                    pdf["unit_pnl"].to_numpy(dtype="float64")[sel],
                                     float(pdf["capital"].iloc[0]))
-        out = pdf[list(key) + ["date"]].copy()
-        out["_qty"] = qty
-        out["_pnl"] = pnl
-        return out
+        values = np.zeros(n, dtype="int64")
+        missing = np.ones(n, dtype=bool)
+        values[sel] = qty
+        missing[sel] = False
+        amounts = np.zeros(n, dtype="float64")
+        amounts[sel] = pnl
+        pdf["_qty"] = pd.arrays.IntegerArray(values, missing)
+        pdf["_pnl"] = amounts
+        return pdf
 
-    return df.groupBy(*key).applyInPandas(per_key, schema)
+    out = df.groupBy(*key).applyInPandas(per_key, schema)
+    return out.withColumn("date", F.date_from_unix_date("_day")).drop("_day")
 
 
 def settle(flags: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -69,16 +82,12 @@ def settle(flags: DataFrame, key: Sequence[str]) -> DataFrame:
     Adds ``cum_pnl`` (running realised profit), ``held_qty`` (last non-NULL
     quantity), ``position`` (signed shares) and ``strategy_value``.
     """
-    transitions = (flags.where(F.col("changed") | F.col("is_first"))
-                   .select(*key, "date", "side", "close", "unit_pnl", "capital"))
-    folded = _fold(key, transitions)
-    df = flags.join(folded, list(key) + ["date"], "left")
+    df = _fold(key, flags.drop(*[c for c in ("is_entry", "prev_side", "open", "rn") if c in flags.columns]))
     w = Window.partitionBy(*key).orderBy("date")
     cum = w.rowsBetween(Window.unboundedPreceding, 0)
     holding = F.col("side") != 0
     trade_qty = F.when(F.col("_qty").isNotNull(), F.col("_qty")).when(~holding, F.lit(0).cast("bigint"))
-    realised = F.coalesce(F.col("_pnl"), F.lit(0.0))
-    df = df.withColumn("trade_qty", trade_qty).withColumn("realised_pnl", realised)
+    df = df.withColumn("trade_qty", trade_qty).withColumn("realised_pnl", F.col("_pnl"))
     df = (df.withColumn("cum_pnl", F.sum("realised_pnl").over(cum))
           .withColumn("held_qty", F.last("trade_qty", ignorenulls=True).over(cum)))
     settled = F.col("capital") + F.col("cum_pnl")
@@ -99,9 +108,8 @@ def add_trades(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def trade_list(ledger: DataFrame, key: Sequence[str] = ("symbol",)) -> DataFrame:
     """One row per position: entry, exit, size, realised profit and holding length.
 
-    Transition rows are numbered per key; a position runs from its entry row to
-    the next transition.  Only transition rows and each key's last row are
-    shuffled for the pairing.
+    Rows are numbered per key; a position runs from its entry row to the next
+    transition, so the pairing windows run over transition rows only.
     """
     w = Window.partitionBy(*key).orderBy("date")
     df = ledger.select(*key, "date", "close", "exposure", "entry_price", "trade_qty", "realised_pnl",

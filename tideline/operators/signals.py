@@ -38,9 +38,27 @@ def side_column(exposure: str = "exposure") -> Column:
 
 def add_signals(df: DataFrame, price: str = "close") -> DataFrame:
     """Attach ``macd_signal``, ``exposure`` and ``side`` (1, -1, 0)."""
-    return (df.withColumn("macd_signal", macd_signal_column(price))
-            .withColumn("exposure", exposure_column(price))
-            .withColumn("side", side_column()))
+    return add_labels(add_sides(df, price))
+
+
+def add_sides(df: DataFrame, price: str = "close", tol: float = settings.EQUALITY_TOLERANCE) -> DataFrame:
+    """Attach the rule as numbers: ``signal_side`` (MACD: 1, -1, 0 for no signal) and ``side``."""
+    p, sma = F.col(price), F.col("sma")
+    diff = F.col("macd") - F.col("macd_ema")
+    band = tol * p
+    signal = F.when(F.abs(diff) <= band, 0).when(diff > 0, 1).otherwise(-1).cast("int")
+    side = (F.when(p - sma > band, 1).when((sma - p > band) & (F.col("signal_side") == -1), -1)
+            .otherwise(0).cast("int"))
+    return df.withColumn("signal_side", signal).withColumn("side", side)
+
+
+def add_labels(df: DataFrame) -> DataFrame:
+    """Name the numeric rule: ``macd_signal`` from ``signal_side``, ``exposure`` from ``side``."""
+    s, x = F.col("signal_side"), F.col("side")
+    return (df.withColumn("macd_signal", F.when(s == 1, F.lit("long")).when(s == -1, F.lit("short"))
+                          .otherwise(F.lit("no signal")))
+            .withColumn("exposure", F.when(x == 1, F.lit("long")).when(x == -1, F.lit("short"))
+                        .otherwise(F.lit("cash"))))
 
 
 def add_position_flags(df: DataFrame, key: Sequence[str]) -> DataFrame:

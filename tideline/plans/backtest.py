@@ -29,9 +29,10 @@ def evaluate(rows: DataFrame, key: Sequence[str], price: str = "close") -> DataF
     ``rows`` needs ``date``, ``close``, ``price``, ``sma``, ``macd``, ``macd_ema`` and
     ``capital``.  Fills, valuation and buy-and-hold always use ``close``.
     """
-    df = sig.add_signals(rows, price=price)
+    df = sig.add_sides(rows, price=price)
     df = sig.add_position_flags(df, key)
     df = led.settle(df, key)
+    df = sig.add_labels(df)
     df = led.add_trades(df, key)
     return ret.add_daily_returns(df, key)
 
@@ -81,3 +82,32 @@ LEDGER_COLS = ["symbol", "date", "close", "sma", "macd", "macd_ema", "macd_signa
                "entry_price", "trade_qty", "realised_pnl", "balance"]
 DAILY_COLS = ["symbol", "date", "close", "exposure", "trade_qty", "balance", "hold_value",
               "strategy_value", "hold_log_return", "strategy_log_return"]
+
+
+@dataclass(frozen=True)
+class BacktestResult:
+    """The tables of one rule setting over every symbol, as lazy DataFrames."""
+
+    bars: DataFrame
+    indicators: DataFrame
+    ledger: DataFrame
+    daily: DataFrame
+    rolling: DataFrame
+    annual: DataFrame
+
+
+def backtest(clean: DataFrame, run: StandardRun = STANDARD) -> BacktestResult:
+    """Run one parameter set over every symbol of a clean bars table.
+
+    ``clean`` may hold any number of symbols; filter it first to run a few.
+    """
+    daily = standard_daily(clean, run)
+    with_rolling = ret.add_rolling_returns(daily, ["symbol"])
+    return BacktestResult(
+        bars=clean,
+        indicators=ind.trim_warmup(whole_history_indicators(clean, run), run.sma_window),
+        ledger=daily.select(*LEDGER_COLS),
+        daily=daily.select(*DAILY_COLS),
+        rolling=ret.rolling_returns(with_rolling, ["symbol"]),
+        annual=ret.annual_returns(daily, ["symbol"]),
+    )

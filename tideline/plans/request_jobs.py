@@ -20,7 +20,7 @@ from tideline.operators import stats as st
 from tideline.operators.instruments import known_symbols
 from tideline.plans import sweep
 from tideline.plans.data_jobs import load_clean_bars
-from tideline.session import run_dir
+from tideline.session import materialize, run_dir
 from tideline.sources import sinks
 from tideline.sources.tables import read_instruments, read_run_requests
 
@@ -148,7 +148,8 @@ def run_sweep(spark: SparkSession, clean: DataFrame, runs: DataFrame, out: str)
     params, run_map = grouped_runs(runs)
     sinks.write_table(run_map, f"{out}/run_map", key=["run_key"])
     run_map = spark.read.parquet(f"{out}/run_map")
-    base = sweep.indicator_base(clean)
+    params = materialize(params)
+    base = materialize(sweep.indicator_base(clean))
     daily = sweep.sweep_daily(base, params)
     sinks.write_table(daily.select(*RUN_DAILY_COLS, "capital"), f"{out}/daily", key=SWEEP_KEY)
     daily = spark.read.parquet(f"{out}/daily")
@@ -168,7 +169,7 @@ def run_sweep(spark: SparkSession, clean: DataFrame, runs: DataFrame, out: str)
 def sweep_summary(base: DataFrame, runs: DataFrame) -> DataFrame:
     """Per-run summary of a set of runs over an indicator base, without writing per-run tables."""
     params, run_map = grouped_runs(runs)
-    daily = sweep.sweep_daily(base, params)
+    daily = sweep.sweep_daily(base, materialize(params))
     return request_summary(st.stats_and_totals(daily, SWEEP_KEY), run_map)
 
 
@@ -180,9 +181,9 @@ def backtest_requests(spark: SparkSession, root: str, out: str | None = None) ->
 
 def request_daily(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Per-group daily table of all valid requests, and the run-to-group map."""
-    params, run_map = grouped_runs(runs_table(spark, root))
-    base = sweep.indicator_base(load_clean_bars(spark, root))
-    return sweep.sweep_daily(base, params), run_map
+    params, run_map = grouped_runs(materialize(runs_table(spark, root)))
+    base = materialize(sweep.indicator_base(load_clean_bars(spark, root)))
+    return sweep.sweep_daily(base, materialize(params)), run_map
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:

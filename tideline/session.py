@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -52,3 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tideline/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str = "materialized"):
+    """Write ``df`` once as a Parquet table in the shared folder and continue from it.
+
+    Used where one intermediate result feeds several branches of a plan (for
+    example the indicator base of a sweep, read by the bar join and by the
+    prefix-sum lookup), so it is computed once.  The written table cuts the
+    lineage, survives the loss of executors, and is read back column-pruned.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
