@@ -9,9 +9,9 @@ those buckets (dynamic partition overwrite).  Taking the newest version is
 idempotent and order-free, so merging a batch twice, or batches in any
 order, ends in the same table as one full ingest.
 
-The merged buckets are checkpointed before they are written back, which cuts
-the plan's dependence on the files being replaced and leaves a durable copy
-in the shared checkpoint folder while the write runs.
+The merged buckets are first written as a separate table in the shared
+folder and then copied back, which cuts the plan's dependence on the files
+being replaced and leaves a durable copy while the overwrite runs.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import bars
-from tideline.session import shared_dir
+from tideline.session import materialize, shared_dir
 
 STATE_COLS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "fetch_id",
               "fetched_at", "_order"]
@@ -81,24 +81,24 @@ class BarStore:
         """
         shared_dir(self.spark)
         if not self.exists():
-            fresh = newest_versions(raw_batch).checkpoint(eager=True)
+            fresh = materialize(newest_versions(raw_batch))
             self._write(fresh)
             return fresh.where(~(bars.missing_flag() | bars.non_positive_flag())).select("symbol").distinct()
         incoming = newest_versions(raw_batch).withColumn("bucket", bucket_of("symbol", self.buckets))
-        incoming = incoming.checkpoint(eager=True)
+        incoming = materialize(incoming)
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return self.spark.createDataFrame([], "symbol string")
         stored = self.state().where(F.col("bucket").isin(touched))
         merged = _merge_versions(stored.select(*STATE_COLS).unionByName(incoming.select(*STATE_COLS)))
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
         is_clean = ~(bars.missing_flag() | bars.non_positive_flag())
         before = stored.select("symbol", "date", F.col("_order").alias("_old"), is_clean.alias("_was_clean"))
         after = merged.select("symbol", "date", "_order", is_clean.alias("_is_clean"))
         diff = after.join(before, ["symbol", "date"], "left").where(
             (F.col("_old").isNull() | (F.col("_old") != F.col("_order")))
             & (F.col("_is_clean") | F.coalesce(F.col("_was_clean"), F.lit(False))))
-        changed = diff.select("symbol").distinct().checkpoint(eager=True)
+        changed = materialize(diff.select("symbol").distinct())
         self._write(merged)
         return changed
 

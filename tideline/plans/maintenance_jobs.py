@@ -19,7 +19,7 @@ from tideline.plans import request_jobs as rj
 from tideline.plans import sweep
 from tideline.plans.bar_store import BarStore, bucket_of
 from tideline.plans.data_jobs import load_clean_bars
-from tideline.session import run_dir
+from tideline.session import materialize, run_dir
 from tideline.sources.tables import read_fetched_bars
 
 CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -73,7 +73,7 @@ def refresh_daily(spark: SparkSession, store: BarStore, daily_path: str, changed
     Only the buckets holding changed symbols are rewritten; rows of other
     symbols in those buckets are carried over unchanged.
     """
-    changed = changed.withColumn("bucket", bucket_of("symbol", buckets)).checkpoint(eager=True)
+    changed = materialize(changed.withColumn("bucket", bucket_of("symbol", buckets)))
     touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
     if not touched:
         return
@@ -81,7 +81,7 @@ def refresh_daily(spark: SparkSession, store: BarStore, daily_path: str, changed
     fresh = _daily_for(clean)
     kept = (spark.read.parquet(daily_path).where(F.col("bucket").isin(touched))
             .join(changed.select("symbol"), "symbol", "left_anti").select(*bt.DAILY_COLS))
-    replacement = kept.unionByName(fresh).checkpoint(eager=True)
+    replacement = materialize(kept.unionByName(fresh))
     write_daily(replacement, daily_path, buckets)
 
 

@@ -25,7 +25,7 @@ from tideline.plans import backtest as bt
 from tideline.plans import request_jobs as rj
 from tideline.plans import sweep
 from tideline.plans.bar_store import BarStore, bucket_of
-from tideline.session import run_dir
+from tideline.session import materialize, run_dir
 from tideline.sources.tables import FETCHED_BARS, RUN_REQUESTS, read_instruments, table_path
 
 LATEST_COLS = ["symbol", "date", "close", "sma", "macd", "macd_ema", "exposure"]
@@ -93,7 +93,7 @@ def start_latest_exposure(spark: SparkSession, source: str, out: str, buckets: i
     latest_path = f"{out}/latest"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = store.merge(batch).withColumn("bucket", bucket_of("symbol", buckets)).checkpoint(eager=True)
+        changed = materialize(store.merge(batch).withColumn("bucket", bucket_of("symbol", buckets)))
         touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -102,7 +102,7 @@ def start_latest_exposure(spark: SparkSession, source: str, out: str, buckets: i
             kept = (spark.read.parquet(latest_path).where(F.col("bucket").isin(touched))
                     .join(changed.select("symbol"), "symbol", "left_anti").select(*LATEST_COLS))
             fresh = kept.unionByName(fresh)
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(fresh)
         (fresh.withColumn("bucket", bucket_of("symbol", buckets)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(latest_path))
 
@@ -131,7 +131,7 @@ def start_request_backtests(spark: SparkSession, source: str, instruments: DataF
     stream = read_stream(spark, source, RUN_REQUESTS, files_per_batch).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        v = rq.validate(batch, symbols).checkpoint(eager=True)
+        v = materialize(rq.validate(batch, symbols))
         rq.rejected_from(v).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
         answers = rj.sweep_summary(base, rq.runs_from(v))
         answers.write.mode("overwrite").parquet(f"{out}/answers/batch={batch_id}")
