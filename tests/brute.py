@@ -121,3 +121,28 @@ def standard_daily(clean: pd.DataFrame, n=50, start=dt.date(2014, 1, 1), end=dt.
             f.insert(0, "symbol", sym)
             frames.append(f)
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+
+
+def run_figures(rows, capital):
+    """Rows, total return and cagr-basis figures of one run's daily dicts (strategy portfolio)."""
+    if not rows:
+        return None
+    n = len(rows)
+    first, last = rows[0]["strategy_value"], rows[-1]["strategy_value"]
+    total = last / first - 1 if first != 0 else None
+    cagr = (1 + total) ** (252.0 / n) - 1 if total is not None and last > 0 else None
+    lr = [r["strategy_log_return"] for r in rows if r["strategy_log_return"] is not None]
+
+    def sd(xs):
+        if len(xs) < 2:
+            return None
+        m = sum(xs) / len(xs)
+        return math.sqrt(sum((x - m) ** 2 for x in xs) / (len(xs) - 1)) * math.sqrt(252)
+
+    vol = sd(lr)
+    down = sd([x for x in lr if x < 0])
+    sharpe = cagr / vol if cagr is not None and vol not in (None, 0) else None
+    sortino = cagr / down if cagr is not None and down not in (None, 0) else None
+    hold_total = rows[-1]["hold_value"] / rows[0]["hold_value"] - 1
+    return dict(rows=n, total_return=total, ret=cagr, volatility=vol, sharpe=sharpe, sortino=sortino,
+                hold_total=hold_total)
