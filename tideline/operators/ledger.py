@@ -18,63 +18,76 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def settle_values(side: np.ndarray, close: np.ndarray, unit_pnl: np.ndarray, capital: float):
-    """Fold one key's date-ordered transition rows.
-
-    Returns ``(trade_qty, realised_pnl, balance)``: profit is the per-share
-    profit times the quantity held coming into the row; the balance is the
-    capital plus all realised profit so far; a new position takes
-    ``balance / close`` shares rounded half to even (Python's ``round``), cash
-    takes 0.
+def settle_values(side, close, unit_pnl, capital, first, held: int = 0, cum: float = 0.0):
+    """Fold date-ordered transition rows of one or more keys, in order.
+
+    ``first`` marks the first row of a key, where the account restarts from
+    its ``capital``; ``held`` and ``cum`` carry the account of a key whose
+    rows continue from an earlier call.  Profit is the per-share profit times
+    the quantity held coming into the row; the balance is the capital plus all
+    realised profit so far; a new position takes ``balance / close`` shares
+    rounded half to even (Python's ``round``), cash takes 0.  Returns the
+    quantities, the profits and the carried ``(held, cum)``.
     """
-    qty, pnl, bal = [], [], []
-    held = 0
-    cum = 0.0
-    for s, c, u in zip(side.tolist(), close.tolist(), unit_pnl.tolist()):
+    qty, pnl = [], []
+    for s, c, u, k, f in zip(side, close, unit_pnl, capital, first):
+        if f:
+            held, cum = 0, 0.0
         p = u * held
         cum += p
-        b = capital + cum
-        held = round(b / c) if s != 0 else 0
+        held = round((k + cum) / c) if s != 0 else 0
         qty.append(held)
         pnl.append(p)
-        bal.append(b)
-    return (np.array(qty, dtype="int64"), np.array(pnl, dtype="float64"), np.array(bal, dtype="float64"))
+    return qty, pnl, (held, cum)
 
 
 def _fold(key: Sequence[str], df: DataFrame) -> DataFrame:
     """Attach ``_qty`` and ``_pnl`` to every row; non-NULL ``_qty`` marks a settled row.
 
-    One grouped pass per key receives all of its rows (the input is already
-    clustered by key, so no shuffle precedes it) and loops over the settled
-    rows only: the first row and rows whose side changes.  Dates travel as day
+    The rows are clustered by key and sorted by date within each partition
+    (the windows that produced them already are, so the guards below cost
+    nothing), and one pass per partition walks them in order, batch after
+    batch, visiting only the settled rows: the first row of a key, where the
+    account restarts, and rows whose side changes.  Dates travel as day
     numbers, so the pass exchanges numeric Arrow columns apart from the key.
     """
-    df = df.withColumn("_day", F.unix_date("date")).drop("date")
+    df = (df.repartition(*key).sortWithinPartitions(*key, "date")
+          .withColumn("_day", F.unix_date("date")).drop("date"))
     schema = T.StructType(list(df.schema.fields) + [T.StructField("_qty", T.LongType()),
                                                     T.StructField("_pnl", T.DoubleType())])
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = len(pdf)
-        order = np.argsort(pdf["_day"].to_numpy(), kind="stable")
-        marks = (pdf["changed"].to_numpy(dtype=bool) | pdf["is_first"].to_numpy(dtype=bool))[order]
-        sel = order[marks]
-        qty, pnl, _ = settle_values(pdf["side"].to_numpy()[sel], pdf["close"].to_numpy(dtype="float64")[sel],
-                                    pdf["unit_pnl"].to_numpy(dtype="float64")[sel],
-                                    float(pdf["capital"].iloc[0]))
-        values = np.zeros(n, dtype="int64")
-        missing = np.ones(n, dtype=bool)
-        values[sel] = qty
-        missing[sel] = False
-        amounts = np.zeros(n, dtype="float64")
-        amounts[sel] = pnl
-        pdf["_qty"] = pd.arrays.IntegerArray(values, missing)
-        pdf["_pnl"] = amounts
-        return pdf
-
-    out = df.groupBy(*key).applyInPandas(per_key, schema)
+    carried = {"held": 0, "cum": 0.0}
+
+    def per_partition(batches):
+        for pdf in batches:
+            n = len(pdf)
+            first = pdf["is_first"].to_numpy(dtype=bool)
+            idx = np.flatnonzero(pdf["changed"].to_numpy(dtype=bool) | first)
+            qty, pnl = _settle_batch(pdf, idx, first, carried)
+            values = np.zeros(n, dtype="int64")
+            missing = np.ones(n, dtype=bool)
+            values[idx] = qty
+            missing[idx] = False
+            amounts = np.zeros(n, dtype="float64")
+            amounts[idx] = pnl
+            pdf["_qty"] = pd.arrays.IntegerArray(values, missing)
+            pdf["_pnl"] = amounts
+            yield pdf
+
+    out = df.mapInPandas(per_partition, schema)
     return out.withColumn("date", F.date_from_unix_date("_day")).drop("_day")
 
 
+def _settle_batch(pdf: pd.DataFrame, idx: np.ndarray, first: np.ndarray, carried: dict):
+    """Fold the settled rows of one batch, continuing the account carried from the previous batch."""
+    qty, pnl, (carried["held"], carried["cum"]) = settle_values(
+        pdf["side"].to_numpy()[idx].tolist(),
+        pdf["close"].to_numpy(dtype="float64")[idx].tolist(),
+        pdf["unit_pnl"].to_numpy(dtype="float64")[idx].tolist(),
+        pdf["capital"].to_numpy(dtype="float64")[idx].tolist(),
+        first[idx].tolist(), carried["held"], carried["cum"])
+    return qty, pnl
+
+
 def settle(flags: DataFrame, key: Sequence[str]) -> DataFrame:
     """Attach ``trade_qty``, ``realised_pnl``, ``balance`` and the running account columns.
 
