@@ -56,7 +56,7 @@ class BarStore:
 
     def _write(self, df: DataFrame, mode: str = "overwrite") -> None:
         out = (df.withColumn("bucket", bucket_of("symbol", self.buckets))
-               .repartition("bucket").sortWithinPartitions("symbol", "date"))
+               .repartition("bucket", "symbol").sortWithinPartitions("symbol", "date"))
         (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
 

@@ -61,7 +61,7 @@ def _daily_for(clean: DataFrame) -> DataFrame:
 
 
 def write_daily(df: DataFrame, path: str, buckets: int, mode: str = "overwrite") -> None:
-    (df.withColumn("bucket", bucket_of("symbol", buckets)).repartition("bucket")
+    (df.withColumn("bucket", bucket_of("symbol", buckets)).repartition("bucket", "symbol")
      .sortWithinPartitions("symbol", "date")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 

@@ -102,17 +102,29 @@ def grouped_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return params, mapped.select("run_id", "run_key", "symbol")
 
 
-def fan_out(per_key: DataFrame, run_map: DataFrame, salts: int = 16) -> DataFrame:
+def fan_out(per_key: DataFrame, run_map: DataFrame, salts: int = 16,
+            runs_per_bucket: int | None = None) -> DataFrame:
     """Join per-group rows back to every run of the group.
 
-    A popular group holds many runs, so the run side is spread over ``salts``
-    buckets by run id and the (small) per-group side is copied into each
-    bucket; no task receives all runs of one group.
+    A popular group holds many runs, so the run side is spread over salt
+    buckets by run id and the per-group side is copied into each bucket; no
+    task receives all runs of one group.  With ``runs_per_bucket`` the number
+    of buckets follows each group's run count (for large per-group sides,
+    where copying every group a fixed number of times would cost too much);
+    otherwise every group gets ``salts`` buckets.
     """
-    left = run_map.withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.lit(salts)).cast("int"))
-    right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return left.join(right.drop("symbol") if "symbol" in per_key.columns else right,
-                     ["run_key", "_salt"]).drop("_salt")
+    per_key = per_key.drop("symbol") if "symbol" in per_key.columns else per_key
+    if runs_per_bucket is None:
+        left = run_map.withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.lit(salts)).cast("int"))
+        right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return left.join(right, ["run_key", "_salt"]).drop("_salt")
+    sizes = (run_map.groupBy("run_key").agg(F.count(F.lit(1)).alias("_runs"))
+             .select("run_key", F.ceil(F.col("_runs") / runs_per_bucket).cast("int").alias("_buckets")))
+    left = (run_map.join(sizes, "run_key")
+            .withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.col("_buckets")).cast("int")))
+    right = (per_key.join(sizes, "run_key")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))))
+    return left.drop("_buckets").join(right.drop("_buckets"), ["run_key", "_salt"]).drop("_salt")
 
 
 def sweep_tables(clean: DataFrame, params: DataFrame) -> dict[str, DataFrame]:
@@ -266,4 +278,4 @@ def request_response(spark: SparkSession, root: str) -> DataFrame:
     answer = parts[0]
     for p in parts[1:]:
         answer = answer.unionByName(p)
-    return fan_out(answer, run_map).select("run_id", "part", "seq", "record")
+    return fan_out(answer, run_map, runs_per_bucket=64).select("run_id", "part", "seq", "record")

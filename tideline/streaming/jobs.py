@@ -103,7 +103,8 @@ def start_latest_exposure(spark: SparkSession, source: str, out: str, buckets: i
                     .join(changed.select("symbol"), "symbol", "left_anti").select(*LATEST_COLS))
             fresh = kept.unionByName(fresh)
         fresh = materialize(fresh)
-        (fresh.withColumn("bucket", bucket_of("symbol", buckets)).write.mode("overwrite")
+        (fresh.withColumn("bucket", bucket_of("symbol", buckets)).repartition("bucket", "symbol")
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(latest_path))
 
     return _run(read_stream(spark, source, FETCHED_BARS, files_per_batch), handle,
