@@ -34,6 +34,37 @@ def delivery_order(fetched_at: str = "fetched_at", fetch_id: str = "fetch_id") -
     return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + ident).cast("decimal(38,0)")
 
 
+def scan_bars(raw: DataFrame, symbols=None) -> DataFrame:
+    """Deliveries of the requested symbols only (all symbols when ``symbols`` is None).
+
+    The filter is a plain column predicate, so it reaches the Parquet scan.
+    """
+    if symbols is None:
+        return raw
+    return raw.where(F.col("symbol").isin(list(symbols)))
+
+
+def normalize_bars(df: DataFrame, columns: dict[str, str] | None = None, date_col: str = "date",
+                   symbol: str | None = None) -> DataFrame:
+    """Bring a price table from another source to ``symbol, date, open, close``.
+
+    ``columns`` maps our names to the source's, by name (for example
+    ``{"open": "Open", "close": "Close"}``), so a swap is only ever
+    deliberate.  The date is cast to a date and NaN prices become NULL;
+    ``symbol`` supplies the symbol when the source holds one instrument.
+    """
+    columns = {"open": "open", "close": "close", **(columns or {})}
+    sym = F.lit(symbol) if symbol is not None else F.col("symbol")
+    return df.select(sym.alias("symbol"), F.to_date(F.col(date_col)).alias("date"),
+                     *[nan_to_null(F.col(src).cast("double")).alias(dst) for dst, src in columns.items()])
+
+
+def clean_normalized(df: DataFrame) -> DataFrame:
+    """Rows of a normalized price table with both prices present and positive."""
+    return df.where(F.col("open").isNotNull() & F.col("close").isNotNull()
+                    & (F.col("open") > 0) & (F.col("close") > 0))
+
+
 def normalize_raw(raw: DataFrame) -> DataFrame:
     """Raw deliveries with NaN prices as NULL and the delivery order attached."""
     return raw.select(

@@ -94,3 +94,11 @@ def read_fetched_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def read_run_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_requests")
+
+
+def read_price_csv(spark: SparkSession, path: str, schema: str = "Date DATE, Open DOUBLE, Close DOUBLE") -> DataFrame:
+    """Read a downloaded daily price file (header line, declared schema), as price sites export them.
+
+    Combine with ``operators.bars.normalize_bars`` to map its columns by name.
+    """
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
