@@ -63,6 +63,8 @@ CASES = {
     "export_results_csv": (sj.export_results_csv, sq.EXPORT_RESULTS_CSV_SQL, ["symbol", "date"]),
     "export_records": (sj.export_records, sq.EXPORT_RECORDS_SQL, ["symbol", "year"]),
     "double_submissions": (rj.double_submissions, rq.DOUBLE_SUBMISSIONS_SQL, ["request_id"]),
+    "stats_report": (sj.stats_report, sq.STATS_REPORT_SQL, ["symbol", "basis", "position"]),
+    "stats_by_exchange": (sj.stats_by_exchange, sq.STATS_BY_EXCHANGE_SQL, ["exchange", "asset_class"]),
 }
 
 
@@ -84,6 +86,11 @@ def norm(v):
     return v
 
 
+def sort_key(values):
+    """Sortable form of a key that may hold NULL (NULL groups sort first)."""
+    return tuple((v is not None, "" if v is None else v) for v in values)
+
+
 def same(a, b):
     a, b = norm(a), norm(b)
     if a is None or b is None:
@@ -98,10 +105,11 @@ def test_job_matches_reference_sql(spark, duck, data_dir, name):
     job, sql, key = CASES[name]
     got = job(spark, os.path.join(data_dir, "sf0.01"))
     cols = got.columns
-    mine = sorted((tuple(r[c] for c in key), r) for r in got.collect())
+    mine = sorted(((tuple(r[c] for c in key), r) for r in got.collect()), key=lambda x: sort_key(x[0]))
     cur = duck.execute(sql)
     names = [d[0] for d in cur.description]
-    ref = sorted((tuple(norm(row[names.index(c)]) for c in key), row) for row in cur.fetchall())
+    ref = sorted(((tuple(norm(row[names.index(c)]) for c in key), row) for row in cur.fetchall()),
+                 key=lambda x: sort_key(x[0]))
     assert len(mine) == len(ref), (name, len(mine), len(ref))
     for (k1, r1), (k2, r2) in zip(mine, ref):
         assert tuple(norm(x) for x in k1) == k2, (name, k1, k2)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline import settings
-from tideline.functions.columns import log_ratio, year_text
+from tideline.functions.columns import log_ratio
 
 
 def add_daily_returns(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -70,5 +70,3 @@ def annual_returns(daily: DataFrame, key: Sequence[str]) -> DataFrame:
         (F.exp(F.when(own, F.coalesce(F.col("_h"), F.lit(0.0))).otherwise(0.0)) - 1).alias("hold_return"),
     )
 
-
-__all__ = ["add_daily_returns", "add_rolling_returns", "rolling_returns", "annual_returns", "year_text"]

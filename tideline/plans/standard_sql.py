@@ -309,3 +309,40 @@ FROM dd WHERE symbol = 'QLX'"""
 EXPORT_RESULTS_CSV_SQL = DAILY_RETURNS_SQL
 
 EXPORT_RECORDS_SQL = ANNUAL_RETURNS_SQL
+
+STATS_REPORT_SQL = _WITH + """,
+w AS (
+  SELECT symbol, basis,
+         max(CASE WHEN portfolio = 'strategy' THEN ret END) AS s1, max(CASE WHEN portfolio = 'hold' THEN ret END) AS h1,
+         max(CASE WHEN portfolio = 'strategy' THEN volatility END) AS s2,
+         max(CASE WHEN portfolio = 'hold' THEN volatility END) AS h2,
+         max(CASE WHEN portfolio = 'strategy' THEN downside_volatility END) AS s3,
+         max(CASE WHEN portfolio = 'hold' THEN downside_volatility END) AS h3,
+         max(CASE WHEN portfolio = 'strategy' THEN sharpe END) AS s4, max(CASE WHEN portfolio = 'hold' THEN sharpe END) AS h4,
+         max(CASE WHEN portfolio = 'strategy' THEN sortino END) AS s5, max(CASE WHEN portfolio = 'hold' THEN sortino END) AS h5
+  FROM stats GROUP BY symbol, basis
+)
+SELECT symbol, basis, 1 AS position, CASE WHEN basis = 'cagr' THEN 'CAGR' ELSE 'Avg. Return' END AS metric,
+       printf('%.2f', s1 * 100) || '%' AS strategy, printf('%.2f', h1 * 100) || '%' AS hold FROM w
+UNION ALL SELECT symbol, basis, 2, 'Vol.', printf('%.2f', s2 * 100) || '%', printf('%.2f', h2 * 100) || '%' FROM w
+UNION ALL SELECT symbol, basis, 3, 'Vol. -ve Return', printf('%.2f', s3 * 100) || '%', printf('%.2f', h3 * 100) || '%' FROM w
+UNION ALL SELECT symbol, basis, 4, 'Sharpe', printf('%.4f', s4), printf('%.4f', h4) FROM w
+UNION ALL SELECT symbol, basis, 5, 'Sortino', printf('%.4f', s5), printf('%.4f', h5) FROM w"""
+
+STATS_BY_EXCHANGE_SQL = _WITH + """,
+ci AS (
+  SELECT symbol, exchange, asset_class
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC) AS rk FROM instruments)
+  WHERE rk = 1
+),
+w AS (
+  SELECT symbol, max(CASE WHEN portfolio = 'strategy' THEN cagr END) AS s,
+         max(CASE WHEN portfolio = 'hold' THEN cagr END) AS h
+  FROM cg GROUP BY symbol
+)
+SELECT ci.exchange, ci.asset_class, count(*) AS symbols, avg(w.s) AS mean_strategy_cagr,
+       avg(w.h) AS mean_hold_cagr,
+       count_if(w.s IS NOT NULL AND w.h IS NOT NULL AND w.s > w.h)
+         / NULLIF(count_if(w.s IS NOT NULL AND w.h IS NOT NULL), 0) AS beat_share
+FROM w LEFT JOIN ci ON ci.symbol = w.symbol
+GROUP BY ci.exchange, ci.asset_class"""
