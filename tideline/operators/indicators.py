@@ -79,23 +79,27 @@ def add_macd(df: DataFrame, prices: Sequence[str] = ("close",), key: Sequence[st
              suffix_prices: bool = False) -> DataFrame:
     """Attach EMAs, MACD and signal line of each price column, per key, in one grouped pass.
 
-    Every input column is passed through, so nothing has to be joined back.
-    With ``suffix_prices`` the new columns are named ``<name>_<price>``.
+    Every input column is passed through, so nothing has to be joined back;
+    dates travel as day numbers.  With ``suffix_prices`` the new columns are
+    named ``<name>_<price>``.
     """
     names = ["ema_fast", "ema_slow", "macd", "macd_ema"]
     out_cols = [f"{n}_{p}" if suffix_prices else n for p in prices for n in names]
+    df = df.withColumn("_day", F.unix_date("date")).drop("date")
     schema = T.StructType(list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in out_cols])
-    order = "date"
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        order = np.argsort(pdf["_day"].to_numpy(), kind="stable")
         for p in prices:
-            vals = macd_values(pdf[p].to_numpy(dtype="float64"))
+            vals = macd_values(pdf[p].to_numpy(dtype="float64")[order])
             for n in names:
-                pdf[f"{n}_{p}" if suffix_prices else n] = vals[n]
+                col = np.empty(len(pdf))
+                col[order] = vals[n]
+                pdf[f"{n}_{p}" if suffix_prices else n] = col
         return pdf
 
-    return df.groupBy(*key).applyInPandas(per_key, schema)
+    out = df.groupBy(*key).applyInPandas(per_key, schema)
+    return out.withColumn("date", F.date_from_unix_date("_day")).drop("_day")
 
 
 def indicators(clean: DataFrame, sma_window: int = settings.DEFAULT_SMA, price: str = "close") -> DataFrame:
