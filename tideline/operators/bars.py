@@ -149,17 +149,14 @@ def quality_report(cur: DataFrame) -> DataFrame:
     )
 
 
-def revisions(raw: DataFrame) -> DataFrame:
-    """Trading days whose prices differ between deliveries.
+def revised_days(raw: DataFrame) -> DataFrame:
+    """``(symbol, bar_date)`` whose prices differ between deliveries, with first and current close.
 
-    A first aggregate keyed by ``(symbol, bar_date)`` finds revised days with
-    min/max comparisons only (hash aggregation, combined map-side) and picks the
-    first and current close.  Distinct counts are then taken over the rows of
-    the revised days alone, a small fraction of the deliveries.  Exact repeats
-    do not change distinct counts.
+    One aggregate keyed by ``(symbol, bar_date)`` finds them with min/max
+    comparisons only (hash aggregation, combined map-side).
     """
     rows = normalize_raw(raw)
-    changed = (
+    return (
         rows.groupBy("symbol", "bar_date").agg(
             F.min("close").alias("_min_c"), F.max("close").alias("_max_c"),
             F.min("open").alias("_min_o"), F.max("open").alias("_max_o"),
@@ -169,16 +166,27 @@ def revisions(raw: DataFrame) -> DataFrame:
         .where((F.col("_min_c") != F.col("_max_c")) | (F.col("_min_o") != F.col("_max_o")))
         .select("symbol", "bar_date", "first_close", "current_close")
     )
+
+
+def revisions(raw: DataFrame, revised: DataFrame | None = None) -> DataFrame:
+    """Trading days whose prices differ between deliveries.
+
+    ``revised`` is ``revised_days(raw)``, possibly already written.  Distinct
+    counts are taken over the rows of the revised days alone, a small fraction
+    of the deliveries.  Exact repeats do not change distinct counts.
+    """
+    revised = revised if revised is not None else revised_days(raw)
+    rows = normalize_raw(raw)
     counts = (
         rows.select("symbol", "bar_date", "fetch_id", "open", "close")
-        .join(changed.select("symbol", "bar_date"), ["symbol", "bar_date"], "left_semi")
+        .join(revised.select("symbol", "bar_date"), ["symbol", "bar_date"], "left_semi")
         .groupBy("symbol", "bar_date").agg(
             F.countDistinct("fetch_id").alias("deliveries"),
             F.countDistinct("close").alias("close_values"),
             F.countDistinct("open").alias("open_values"),
         )
     )
-    return (changed.join(counts, ["symbol", "bar_date"])
+    return (revised.join(counts, ["symbol", "bar_date"])
             .select("symbol", F.col("bar_date").alias("date"), "deliveries", "close_values",
                     "open_values", "first_close", "current_close"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline import settings
 from tideline.operators import bars, deliveries, instruments
-from tideline.session import run_dir
+from tideline.session import materialize, run_dir
 from tideline.sources import sinks
 from tideline.sources.tables import read_fetch_log, read_fetched_bars, read_instruments
 
@@ -50,7 +50,9 @@ def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return bars.revisions(read_fetched_bars(spark, root))
+    """Revised trading days; the small set of revised days is written once and used twice."""
+    raw = read_fetched_bars(spark, root)
+    return bars.revisions(raw, materialize(bars.revised_days(raw)))
 
 
 def bar_coverage(spark: SparkSession, root: str) -> DataFrame:
