@@ -246,13 +246,14 @@ def request_response(spark: SparkSession, root: str) -> DataFrame:
     One row per request, table and record: ``part`` names the table (daily,
     rolling, annual, the three statistics bases, and chart), ``seq`` orders the
     records of a part, ``record`` is the row as a JSON object with NULL fields
-    kept.  Records are built per parameter group and fanned out to its requests.
+    kept.  Records are built per parameter group and fanned out to its requests;
+    the daily table feeding every part is written once.
     """
     from tideline.operators import results as res
 
     daily, run_map = request_daily(spark, root)
     key = SWEEP_KEY
-    daily = ret.add_rolling_returns(daily, key)
+    daily = materialize(ret.add_rolling_returns(daily, key))
     opts = {"ignoreNullFields": "false"}
 
     def records(df: DataFrame, part: str, cols: list[str], order: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from tideline.operators import stats as st
 from tideline.operators.instruments import current_instruments
 from tideline.plans import backtest as bt
 from tideline.plans.data_jobs import load_clean_bars
-from tideline.session import run_dir
+from tideline.session import materialize, run_dir
 from tideline.sources import sinks
 from tideline.sources.tables import read_instruments
 
@@ -190,7 +190,8 @@ def all_stats(daily: DataFrame, key=KEY) -> DataFrame:
 
 
 def stats_report(spark: SparkSession, root: str) -> DataFrame:
-    return st.report(all_stats(_daily(spark, root)), KEY)
+    """The three statistics tables as text; the daily plan feeding all three is written once."""
+    return st.report(all_stats(materialize(_daily(spark, root))), KEY)
 
 
 def return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
