@@ -65,6 +65,7 @@ CASES = {
     "double_submissions": (rj.double_submissions, rq.DOUBLE_SUBMISSIONS_SQL, ["request_id"]),
     "stats_report": (sj.stats_report, sq.STATS_REPORT_SQL, ["symbol", "basis", "position"]),
     "stats_by_exchange": (sj.stats_by_exchange, sq.STATS_BY_EXCHANGE_SQL, ["exchange", "asset_class"]),
+    "yearly_exposure_mix": (sj.yearly_exposure_mix, sq.YEARLY_EXPOSURE_MIX_SQL, ["symbol", "year"]),
 }
 
 

@@ -94,6 +94,21 @@ def exposure_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def yearly_exposure_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and calendar year of the standard run: days, and the share long, short and in cash.
+
+    Shows how the rule's stance drifts from one market regime to the next.
+    """
+    from tideline.functions.columns import year_text
+
+    e = F.col("exposure")
+    agg = _signals(spark, root).groupBy("symbol", year_text("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(e == "long").alias("_l"),
+        F.count_if(e == "short").alias("_s"), F.count_if(e == "cash").alias("_c"))
+    return agg.select("symbol", "year", "rows", *[(F.col(c) / F.col("rows")).alias(n) for c, n in
+                                                  [("_l", "long_share"), ("_s", "short_share"), ("_c", "cash_share")]])
+
+
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
     return sig.position_changes(_signals(spark, root), KEY)
 

@@ -346,3 +346,10 @@ SELECT ci.exchange, ci.asset_class, count(*) AS symbols, avg(w.s) AS mean_strate
          / NULLIF(count_if(w.s IS NOT NULL AND w.h IS NOT NULL), 0) AS beat_share
 FROM w LEFT JOIN ci ON ci.symbol = w.symbol
 GROUP BY ci.exchange, ci.asset_class"""
+
+YEARLY_EXPOSURE_MIX_SQL = _WITH + """
+SELECT symbol, CAST(year(date) AS VARCHAR) AS year, count(*) AS rows,
+       count_if(exposure = 'long') / count(*) AS long_share,
+       count_if(exposure = 'short') / count(*) AS short_share,
+       count_if(exposure = 'cash') / count(*) AS cash_share
+FROM k GROUP BY symbol, year(date)"""
