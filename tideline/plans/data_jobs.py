@@ -17,10 +17,12 @@ from tideline.sources.tables import read_fetch_log, read_fetched_bars, read_inst
 
 
 def load_current_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of every (symbol, date), clean or not."""
     return bars.current_bars(read_fetched_bars(spark, root))
 
 
 def load_clean_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Clean daily bars: the input of every backtest."""
     return bars.clean_bars(load_current_bars(spark, root))
 
 
@@ -38,14 +40,17 @@ def ingest_bars(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def missing_price_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars whose open or close is missing, with flags saying which."""
     return bars.missing_price_rows(load_current_bars(spark, root))
 
 
 def bad_price_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars with both prices present but a non-positive price or a high below the low."""
     return bars.bad_price_rows(load_current_bars(spark, root))
 
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: current, missing, non-positive and clean bar counts."""
     return bars.quality_report(load_current_bars(spark, root))
 
 
@@ -56,22 +61,27 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: span and size of the clean history, rows in the standard range, first signal day."""
     warmup = max(settings.DEFAULT_SMA, settings.MACD_WARMUP)
     return bars.coverage(load_clean_bars(spark, root), settings.STANDARD_START,
                          settings.STANDARD_END, warmup)
 
 
 def fetch_delivery_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per download: logged against delivered rows, repeated rows, and whether they disagree."""
     return deliveries.delivery_check(read_fetch_log(spark, root), read_fetched_bars(spark, root))
 
 
 def fetch_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly download outcomes per symbol and feed, with the failure rate."""
     return deliveries.failure_summary(read_fetch_log(spark, root))
 
 
 def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries whose rows reached storage more than a day after the download."""
     return deliveries.late_deliveries(read_fetched_bars(spark, root))
 
 
 def current_instruments(spark: SparkSession, root: str) -> DataFrame:
+    """One current instrument row per symbol, names tidied, with its version count."""
     return instruments.current_instruments(read_instruments(spark, root))

@@ -37,10 +37,12 @@ def summary_schema() -> T.StructType:
 
 
 def validated_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct request with normalized parameters and its validation outcome."""
     return rq.validate(read_run_requests(spark, root), known_symbols(read_instruments(spark, root)))
 
 
 def runs_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed runs of the valid requests."""
     return rq.runs_from(validated_requests(spark, root))
 
 
@@ -58,26 +60,32 @@ def build_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 
 
 def rejected_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid requests with their raw values and the first broken rule."""
     return rq.rejected_from(validated_requests(spark, root))
 
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per validation outcome and their share."""
     return rq.outcome_summary(validated_requests(spark, root))
 
 
 def distinct_run_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Runs grouped by identical parameters, with counts and first run."""
     return rq.distinct_parameters(runs_table(spark, root))
 
 
 def ticker_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly requests and distinct sessions per normalized ticker."""
     return rq.ticker_demand(read_run_requests(spark, root))
 
 
 def sessions_per_ticker_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct sessions and exact requests per normalized ticker."""
     return rq.sessions_per_ticker(read_run_requests(spark, root))
 
 
 def double_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Requests repeating an earlier identical request of the same session within 2 s."""
     return rq.double_submissions(read_run_requests(spark, root))
 
 

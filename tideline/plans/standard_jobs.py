@@ -30,11 +30,13 @@ KEY = ["symbol"]
 # --- indicators over the whole history -------------------------------------------------------
 
 def sma_series(spark: SparkSession, root: str) -> DataFrame:
+    """SMA 50 of close for every clean bar (NULL for the first 49 rows of a symbol)."""
     clean = load_clean_bars(spark, root)
     return clean.select("symbol", "date", "close", ind.sma_column("close", settings.DEFAULT_SMA).alias("sma"))
 
 
 def sma_multi_window(spark: SparkSession, root: str, windows=(10, 20, 50, 100, 200)) -> DataFrame:
+    """SMA 10, 20, 50, 100 and 200 of close for every clean bar, in one pass."""
     clean = load_clean_bars(spark, root)
     return clean.select("symbol", "date", "close",
                         *[ind.sma_column("close", n).alias(f"sma_{n}") for n in windows])
@@ -46,10 +48,12 @@ def _macd_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ema_series(spark: SparkSession, root: str) -> DataFrame:
+    """EMA 12 and 26 of close per clean bar, seeded with the first close, warm-up masked."""
     return _macd_table(spark, root).select("symbol", "date", "close", "ema_fast", "ema_slow")
 
 
 def macd_series(spark: SparkSession, root: str) -> DataFrame:
+    """MACD line and its span-9 signal line per clean bar."""
     return _macd_table(spark, root).select("symbol", "date", "macd", "macd_ema")
 
 
@@ -58,11 +62,13 @@ def _trimmed_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The default indicator table (SMA 50, both EMAs, MACD, signal line), warm-up removed."""
     return _trimmed_indicators(spark, root).select(
         "symbol", "date", "open", "close", "sma", "ema_fast", "ema_slow", "macd", "macd_ema")
 
 
 def macd_signal(spark: SparkSession, root: str) -> DataFrame:
+    """Each indicator row labelled long, short or no signal by MACD against its signal line."""
     df = _trimmed_indicators(spark, root)
     return df.select("symbol", "date", "macd", "macd_ema", sig.macd_signal_column().alias("macd_signal"))
 
@@ -74,16 +80,19 @@ def _signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exposure_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily long, short or cash exposure of every symbol in the standard run."""
     return _signals(spark, root).select("symbol", "date", "close", "sma", "macd", "macd_ema",
                                         "macd_signal", "exposure", "side")
 
 
 def no_signal_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Standard-run rows where MACD equals its signal line."""
     return (_signals(spark, root).where(F.col("macd_signal") == "no signal")
             .select("symbol", "date", "close", "macd", "macd_ema", "exposure"))
 
 
 def exposure_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: standard-run days long, short, in cash and without signal."""
     e = F.col("exposure")
     return _signals(spark, root).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -110,6 +119,7 @@ def yearly_exposure_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry, exit and reversal of the standard run."""
     return sig.position_changes(_signals(spark, root), KEY)
 
 
@@ -118,10 +128,12 @@ def _flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entry_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price at which the position held each day was opened (0 in cash)."""
     return _flags(spark, root).select("symbol", "date", "exposure", "close", "is_entry", "entry_price")
 
 
 def unit_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """Per-share profit realised on each day that closes a position."""
     return _flags(spark, root).select("symbol", "date", "close", "unit_pnl")
 
 
@@ -132,32 +144,39 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Position accounting per symbol and day: entry price, shares traded, realised profit, balance."""
     return _daily(spark, root).select(*bt.LEDGER_COLS)
 
 
 def realised_pnl_running(spark: SparkSession, root: str) -> DataFrame:
+    """Running realised profit and settled cash per symbol."""
     return _daily(spark, root).select("symbol", "date", "realised_pnl", "cum_pnl",
                                       (F.col("capital") + F.col("cum_pnl")).alias("settled_cash")
                                       ).withColumnRenamed("cum_pnl", "cumulative_pnl")
 
 
 def strategy_value(spark: SparkSession, root: str) -> DataFrame:
+    """The strategy account marked to market every day."""
     return _daily(spark, root).select("symbol", "date", "close", "exposure", "strategy_value")
 
 
 def signed_position(spark: SparkSession, root: str) -> DataFrame:
+    """Shares held at each close (negative when short) and the trade that day."""
     return _daily(spark, root).select("symbol", "date", "exposure", "position", "trade")
 
 
 def trade_list(spark: SparkSession, root: str) -> DataFrame:
+    """One row per position: entry, exit, size, profit and holding length."""
     return led.trade_list(_daily(spark, root), KEY)
 
 
 def yearly_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and year: trades, buys, sells and buys minus sells."""
     return led.yearly_trades(_daily(spark, root), KEY)
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last evaluated day and row count per symbol."""
     return _signals(spark, root).groupBy("symbol").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("rows"))
@@ -166,34 +185,42 @@ def date_bounds(spark: SparkSession, root: str) -> DataFrame:
 # --- returns and statistics ------------------------------------------------------------------
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily values and log returns of the strategy and of buy-and-hold."""
     return _daily(spark, root).select(*bt.DAILY_COLS)
 
 
 def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Compounded 252-row returns of both portfolios on days with a complete window."""
     return ret.rolling_returns(ret.add_rolling_returns(_daily(spark, root), KEY), KEY)
 
 
 def annual_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Compounded return per calendar year of both portfolios, empty years as zero."""
     return ret.annual_returns(_daily(spark, root), KEY)
 
 
 def total_return(spark: SparkSession, root: str) -> DataFrame:
+    """First and last value and total return per symbol and portfolio."""
     return st.total_returns(_daily(spark, root), KEY)
 
 
 def cagr(spark: SparkSession, root: str) -> DataFrame:
+    """Compound annual growth rate per symbol and portfolio (years counted as rows over 252)."""
     return st.cagr(st.total_returns(_daily(spark, root), KEY), KEY)
 
 
 def stats_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, volatility, downside volatility, Sharpe and Sortino of the 252-row returns."""
     return st.stats_rolling(ret.add_rolling_returns(_daily(spark, root), KEY), KEY)
 
 
 def stats_annual(spark: SparkSession, root: str) -> DataFrame:
+    """The same statistics over the calendar-year returns."""
     return st.stats_annual(ret.annual_returns(_daily(spark, root), KEY), KEY)
 
 
 def stats_cagr(spark: SparkSession, root: str) -> DataFrame:
+    """CAGR with annualised volatility figures of the daily log returns."""
     return st.stats_cagr(_daily(spark, root), KEY)
 
 
@@ -210,10 +237,12 @@ def stats_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 1%, 5%, 50% and 95% quantiles of the daily log returns."""
     return st.return_quantiles(_daily(spark, root), KEY)
 
 
 def strategy_leaderboard(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """Top symbols by strategy CAGR in excess of buy-and-hold."""
     c = cagr(spark, root)
     wide = c.groupBy("symbol").agg(
         F.max(F.when(F.col("portfolio") == "strategy", F.col("cagr"))).alias("strategy_cagr"),
@@ -227,6 +256,7 @@ def strategy_leaderboard(spark: SparkSession, root: str, top: int = 20) -> DataF
 
 
 def stats_by_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Strategy against buy-and-hold growth per exchange and asset class."""
     c = cagr(spark, root)
     wide = c.groupBy("symbol").agg(
         F.max(F.when(F.col("portfolio") == "strategy", F.col("cagr"))).alias("s"),
@@ -247,10 +277,12 @@ def stats_by_exchange(spark: SparkSession, root: str) -> DataFrame:
 # --- browsing and exporting results ----------------------------------------------------------
 
 def panel_series(spark: SparkSession, root: str) -> DataFrame:
+    """The data behind the five chart panels as long rows."""
     return res.panel_series(_daily(spark, root), KEY)
 
 
 def filter_results(spark: SparkSession, root: str) -> DataFrame:
+    """Short days of 2020 that lost money."""
     d = daily_returns(spark, root)
     return res.filter_rows(
         d, F.col("exposure") == "short",
@@ -265,18 +297,21 @@ def sort_order():
 
 
 def sort_results(spark: SparkSession, root: str) -> DataFrame:
+    """Daily table in order of strategy return with a gapless position per row."""
     d = daily_returns(spark, root).select("symbol", "date", "strategy_log_return", "exposure")
     return res.with_positions(d, sort_order()).select("position", "symbol", "date",
                                                     "strategy_log_return", "exposure")
 
 
 def page_results(spark: SparkSession, root: str, page_number: int = 3, page_size: int = 25) -> DataFrame:
+    """One page (default: page 3 of 25 rows) of the sorted daily table."""
     d = daily_returns(spark, root).select("symbol", "date", "strategy_log_return", "exposure")
     return res.page(d, sort_order(), page_number, page_size).select(
         "position", "symbol", "date", "strategy_log_return", "exposure")
 
 
 def export_results_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily table written as CSV with a header line, returned as read back."""
     out = out or run_dir(spark, "export_results_csv")
     d = daily_returns(spark, root)
     sinks.export_csv(d, out)
@@ -284,6 +319,7 @@ def export_results_csv(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def export_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Annual table written as JSON records with NULL fields kept, returned as read back."""
     out = out or run_dir(spark, "export_records")
     a = annual_returns(spark, root)
     sinks.export_json(a, out)
