@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import decontaminate, secrets
-from tideline.llm.common import read_table
+from tideline.llm import bpe_automaton, decontaminate, secrets, token_counts, token_files
+from tideline.llm.common import read_table, tokenizer_json
+from tideline.session import materialize
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +25,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids and list them from the files: place, length and checksum of each."""
+    blocks = token_files.token_blocks(read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"), end_token=1)
+    return token_files.read_documents(materialize(blocks, "token-files"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it outgrows a context of ``limit`` tokens."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode it again, and give digests of both for comparison with other encoders."""
+    return bpe_automaton.round_trip(read_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"))
