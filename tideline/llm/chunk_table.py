@@ -35,7 +35,7 @@ def text_slices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.nd
             row = end
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Pseudo-random 64-bit values of integers (splitmix64)."""
     x = (x + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -43,7 +43,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_places = _mixed(np.arange(1 << 10, dtype=np.uint64))
+_places = mixed(np.arange(1 << 10, dtype=np.uint64))
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -57,11 +57,11 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         return np.zeros(0, np.uint64)
     longest = int((np.append(starts[1:], len(data)) - starts).max())
     if longest > len(_places):
-        _places = _mixed(np.arange(1 << longest.bit_length(), dtype=np.uint64))
+        _places = mixed(np.arange(1 << longest.bit_length(), dtype=np.uint64))
     place = np.arange(int(starts[0]), len(data), dtype=np.int64)
     place -= np.repeat(starts, np.diff(np.append(starts, len(data))))
     sums = np.add.reduceat(_places[place] * data[starts[0]:], starts - starts[0])
-    return sums + _mixed((ends - starts).astype(np.uint64))
+    return sums + mixed((ends - starts).astype(np.uint64))
 
 
 def take_runs(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
