@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import bpe_automaton, decontaminate, secrets, token_counts, token_files
+from tideline.llm import (bpe_automaton, decontaminate, near_dup, quality_rules, secrets, token_counts, token_files,
+                          toxicity)
 from tideline.llm.common import read_table, tokenizer_json
+from tideline.llm.labelled import held_out
 from tideline.session import materialize
 
 
@@ -42,3 +44,24 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 1024) -
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of both for comparison with other encoders."""
     return bpe_automaton.round_trip(read_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document, named by its least doc_id, and which row to keep."""
+    return near_dup.near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
+
+
+def quality_scores(spark: SparkSession, folder: str, good: float = 0.5) -> DataFrame:
+    """Quality of every document, from a model fitted to the labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_rules.fit_on(docs, read_table(spark, folder, "labels"))
+    return quality_rules.with_score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= good).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str, toxic: float = 0.7) -> DataFrame:
+    """Toxicity of every document, from a model fitted to the labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_on(docs, read_table(spark, folder, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxic).cast("int").alias("predicted"))
