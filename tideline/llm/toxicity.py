@@ -35,9 +35,12 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(texts), (mixed(np.concatenate(slots)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def fit(texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 4, alpha: float = 0.2, beta: float = 1.0,
-        l1: float = 0.5, l2: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
-    """Slots with a weight, and their weights, learned by FTRL-proximal from labelled texts."""
+def fit(texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 8, alpha: float = 1.0, beta: float = 1.0,
+        l1: float = 15.0, l2: float = 0.0, least_texts: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Slots with a weight, and their weights, learned by FTRL-proximal from labelled texts.
+
+    Slots that fewer than ``least_texts`` of the texts have are left out.
+    """
     rows = [np.array([INTERCEPT])] * len(labels)
     at = 0
     for part in texts.chunks:
@@ -46,8 +49,13 @@ def fit(texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 4, alpha: floa
             pairs = np.unique((text << SLOT_BITS) | slot)
             cut = np.searchsorted(pairs, np.arange(len(bounds)) << SLOT_BITS)
             for i in range(len(bounds) - 1):
-                rows[at + row + i] = np.append(pairs[cut[i]:cut[i + 1]] & (INTERCEPT - 1), INTERCEPT)
+                rows[at + row + i] = np.append(pairs[cut[i]:cut[i + 1]] & (INTERCEPT - 1), INTERCEPT).astype(np.int32)
         at += len(part)
+    texts_with = np.zeros(INTERCEPT + 1, np.int64)
+    for slots in rows:
+        texts_with[slots] += 1
+    texts_with[INTERCEPT] = least_texts
+    rows = [slots[texts_with[slots] >= least_texts] for slots in rows]
     z, n = np.zeros(INTERCEPT + 1), np.zeros(INTERCEPT + 1)
 
     def weight(slots: np.ndarray | slice) -> np.ndarray:
