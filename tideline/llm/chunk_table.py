@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Bytes of text worked on at once, unless a single text is longer.
 SLICE_BYTES = 2_000_000
 #: Chunks a table keeps before it starts afresh, which bounds a worker's memory.
-MAX_CHUNKS = 3_000_000
+MAX_CHUNKS = 1_500_000
 
 #: First bytes of characters that may be white space: controls, the space, and lead bytes of wider blanks.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0, 33), 0xC2, 0xE1, 0xE2, 0xE3])

@@ -177,7 +177,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity, least: float = SIMI
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the undirected ``links`` (a, b): the least node it is connected with.
+    """(node, root) for the nodes of the undirected ``links`` (a, b): the least node each is connected with.
 
     Every round first hangs larger neighbours, then smaller ones, under the least
     neighbour, until nothing moves; rounds grow with the logarithm of the longest chain.
@@ -203,7 +203,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows with one ``class_id``, the least id among them, are copies or near copies of
     each other; a document without any has a class of its own.  One row of each class is
     ``kept``: that with the least id, null first, and then text key; exact repeats of it
-    are marked alike.  Texts without words, null included, are copies if they are equal.
+    are marked alike.  Where one id stands for two texts, two classes can have its name.
+    Texts without words, null included, are copies if they are equal.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).select(
         "doc_id", "text", _text_key().alias("text_key"), F.xxhash64("doc_id").alias("row"), row_key().alias("row_key"))

@@ -36,7 +36,7 @@ SCHEMA = ("part int, block int, documents array<{id}>, ends array<long>, tokens
 _PLAIN = regex.compile(r"[\x20-\x7E\nÀ-ÿ]*")
 #: How the word-level tokenizer splits a text; blanks are dropped.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_MAX_WORDS = 1_000_000
+_MAX_WORDS = 300_000
 
 
 class DirectCodes:
