@@ -4,25 +4,27 @@ The store keeps, for every ``(symbol, date)``, the current version of the bar
 (clean or not) with its delivery order, so a merge can tell whether an
 arriving row is newer.  The table is partitioned into ``buckets`` by a hash of
 the symbol.  A merge reads only the buckets its batch touches, takes the
-newest version per bar across stored and arriving rows, and overwrites just
-those buckets (dynamic partition overwrite).  Taking the newest version is
+newest version per bar across stored and arriving rows, and replaces just
+those buckets.  Taking the newest version is
 idempotent and order-free, so merging a batch twice, or batches in any
 order, ends in the same table as one full ingest.
 
-The merged buckets are first written as a separate table in the shared
-folder and then copied back, which cuts the plan's dependence on the files
-being replaced and leaves a durable copy while the overwrite runs.
+Tables are replaced bucket by bucket without touching files in place: new
+buckets are written beside the old ones, and a numbered commit then names the
+folder that holds each bucket.  Spark marks a commit as complete when all of it
+is stored, so a job that stops at any point leaves the last complete commit.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import bars
-from tideline.session import materialize, shared_dir
+from tideline.session import materialize
 
 STATE_COLS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "fetch_id",
               "fetched_at", "_order"]
@@ -47,30 +49,65 @@ def _merge_versions(df: DataFrame) -> DataFrame:
 
 
 @dataclass
-class BarStore:
-    """Current bars stored at ``path``, bucketed by symbol."""
+class BucketedTable:
+    """A table at ``path`` in ``buckets`` by hash of the symbol, whose buckets are replaced atomically.
+
+    ``buckets`` holds for the life of the table.  More buckets let a batch of a
+    few symbols rewrite less; each should still fill a file of useful size.
+    """
 
     spark: SparkSession
     path: str
     buckets: int = 64
 
-    def _write(self, df: DataFrame, mode: str = "overwrite") -> None:
-        out = (df.withColumn("bucket", bucket_of("symbol", self.buckets))
-               .repartition("bucket", "symbol").sortWithinPartitions("symbol", "date"))
-        (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+    def _last_commit(self) -> int:
+        """Number of the last complete commit, 0 if there is none."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return 0
+        numbers = [int(f.getPath().getName()) for f in fs.listStatus(folder)]
+        done = [n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{n}/_SUCCESS"))]
+        return max(done, default=0)
+
+    def _folders(self) -> dict[int, str]:
+        """The folder of every bucket that has rows."""
+        last = self._last_commit()
+        if not last:
+            return {}
+        return {r.bucket: r.folder for r in self.spark.read.parquet(f"{self.path}/commits/{last}").collect()}
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return self._last_commit() > 0
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The table, or the given buckets of it; None if they hold no rows."""
+        folders = [f for b, f in self._folders().items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def replace(self, df: DataFrame, touched: list[int] | None = None) -> None:
+        """Replace the ``touched`` buckets, or the whole table, by ``df``."""
+        data = f"{self.path}/data/{uuid.uuid4().hex}"
+        (df.withColumn("bucket", bucket_of("symbol", self.buckets)).repartition("bucket", "symbol")
+         .sortWithinPartitions("bucket", "symbol", "date").write.partitionBy("bucket").parquet(data))
+        written = [r.bucket for r in self.spark.read.schema("bucket int").parquet(data).distinct().collect()]
+        kept = {} if touched is None else {b: f for b, f in self._folders().items() if b not in touched}
+        folders = kept | {b: f"{data}/bucket={b}" for b in written}
+        (self.spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/commits/{self._last_commit() + 1}"))
+
+
+@dataclass
+class BarStore(BucketedTable):
+    """Current bars stored at ``path``, bucketed by symbol."""
 
     def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.read()
 
     def initialize(self, raw: DataFrame) -> None:
         """Build the store from raw deliveries (a full ingest)."""
-        self._write(newest_versions(raw))
+        self.replace(newest_versions(raw))
 
     def merge(self, raw_batch: DataFrame) -> DataFrame:
         """Upsert a batch of raw deliveries; return the symbols whose clean bars changed.
@@ -79,19 +116,14 @@ class BarStore:
         when its newest version is new or newer than the stored one; a symbol's
         clean bars change when such a bar is, or was, clean.
         """
-        shared_dir(self.spark)
-        if not self.exists():
-            fresh = materialize(newest_versions(raw_batch))
-            self._write(fresh)
-            return fresh.where(~(bars.missing_flag() | bars.non_positive_flag())).select("symbol").distinct()
-        incoming = newest_versions(raw_batch).withColumn("bucket", bucket_of("symbol", self.buckets))
-        incoming = materialize(incoming)
+        incoming = materialize(newest_versions(raw_batch).withColumn("bucket", bucket_of("symbol", self.buckets)))
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return self.spark.createDataFrame([], "symbol string")
-        stored = self.state().where(F.col("bucket").isin(touched))
-        merged = _merge_versions(stored.select(*STATE_COLS).unionByName(incoming.select(*STATE_COLS)))
-        merged = materialize(merged)
+        incoming = incoming.select(*STATE_COLS)
+        stored = self.read(touched)
+        stored = incoming.limit(0) if stored is None else stored.select(*STATE_COLS)
+        merged = materialize(_merge_versions(stored.unionByName(incoming)))
         is_clean = ~(bars.missing_flag() | bars.non_positive_flag())
         before = stored.select("symbol", "date", F.col("_order").alias("_old"), is_clean.alias("_was_clean"))
         after = merged.select("symbol", "date", "_order", is_clean.alias("_is_clean"))
@@ -99,7 +131,7 @@ class BarStore:
             (F.col("_old").isNull() | (F.col("_old") != F.col("_order")))
             & (F.col("_is_clean") | F.coalesce(F.col("_was_clean"), F.lit(False))))
         changed = materialize(diff.select("symbol").distinct())
-        self._write(merged)
+        self.replace(merged, touched)
         return changed
 
     def clean(self) -> DataFrame:

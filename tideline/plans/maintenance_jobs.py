@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tideline.plans import backtest as bt
 from tideline.plans import request_jobs as rj
 from tideline.plans import sweep
-from tideline.plans.bar_store import BarStore, bucket_of
+from tideline.plans.bar_store import BarStore, BucketedTable, bucket_of
 from tideline.plans.data_jobs import load_clean_bars
 from tideline.session import materialize, run_dir
 from tideline.sources.tables import read_fetched_bars
@@ -43,16 +43,16 @@ def merge_new_deliveries(spark: SparkSession, root: str, out: str | None = None,
                          cutoff: dt.datetime = CUTOFF, batches: int = 3) -> DataFrame:
     """Build the clean bars store from rows landed before ``cutoff``, merge the rest in batches.
 
-    The last batch is merged twice to exercise idempotence.  Returns the clean
-    table after all merges, which equals a full ingest.
+    Also writes the bars that are not clean to ``quarantined_bars``.  Returns the
+    clean table after all merges, which equals a full ingest.
     """
     out = out or run_dir(spark, "merge_new_deliveries")
     raw = read_fetched_bars(spark, root)
     store = BarStore(spark, f"{out}/bars")
     store.initialize(_before(raw, cutoff))
-    parts = landing_batches(_after(raw, cutoff), batches)
-    for batch in parts + parts[-1:]:
+    for batch in landing_batches(_after(raw, cutoff), batches):
         store.merge(batch)
+    store.quarantined().write.mode("overwrite").parquet(f"{out}/quarantined_bars")
     return store.clean()
 
 
@@ -60,29 +60,25 @@ def _daily_for(clean: DataFrame) -> DataFrame:
     return bt.standard_daily(clean).select(*bt.DAILY_COLS)
 
 
-def write_daily(df: DataFrame, path: str, buckets: int, mode: str = "overwrite") -> None:
-    (df.withColumn("bucket", bucket_of("symbol", buckets)).repartition("bucket", "symbol")
-     .sortWithinPartitions("symbol", "date")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+def refresh_daily(store: BarStore, daily: BucketedTable, symbols: DataFrame) -> None:
+    """Recompute the daily rows of ``symbols`` and replace them in the stored table.
 
-
-def refresh_daily(spark: SparkSession, store: BarStore, daily_path: str, changed: DataFrame,
-                  buckets: int) -> None:
-    """Recompute the daily rows of ``changed`` symbols and replace them in the stored table.
-
-    Only the buckets holding changed symbols are rewritten; rows of other
+    Only the buckets holding these symbols are rewritten; rows of other
     symbols in those buckets are carried over unchanged.
     """
-    changed = materialize(changed.withColumn("bucket", bucket_of("symbol", buckets)))
-    touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+    replace_symbols(daily, symbols, _daily_for(store.clean().join(symbols, "symbol", "left_semi")), bt.DAILY_COLS)
+
+
+def replace_symbols(table: BucketedTable, symbols: DataFrame, fresh: DataFrame, columns: list[str]) -> None:
+    """Replace the rows of ``symbols`` in a stored table by ``fresh``."""
+    symbols = materialize(symbols.select("symbol", bucket_of("symbol", table.buckets).alias("bucket")).distinct())
+    touched = [r.bucket for r in symbols.select("bucket").distinct().collect()]
     if not touched:
         return
-    clean = store.clean().join(changed.select("symbol"), "symbol", "left_semi")
-    fresh = _daily_for(clean)
-    kept = (spark.read.parquet(daily_path).where(F.col("bucket").isin(touched))
-            .join(changed.select("symbol"), "symbol", "left_anti").select(*bt.DAILY_COLS))
-    replacement = materialize(kept.unionByName(fresh))
-    write_daily(replacement, daily_path, buckets)
+    stored = table.read(touched)
+    if stored is not None:
+        fresh = stored.select(*columns).join(symbols.select("symbol"), "symbol", "left_anti").unionByName(fresh.select(*columns))
+    table.replace(fresh.select(*columns), touched)
 
 
 def incremental_refresh(spark: SparkSession, root: str, out: str | None = None,
@@ -92,11 +88,10 @@ def incremental_refresh(spark: SparkSession, root: str, out: str | None = None,
     raw = read_fetched_bars(spark, root)
     store = BarStore(spark, f"{out}/bars", buckets)
     store.initialize(_before(raw, cutoff))
-    daily_path = f"{out}/daily"
-    write_daily(_daily_for(store.clean()), daily_path, buckets)
-    changed = store.merge(_after(raw, cutoff))
-    refresh_daily(spark, store, daily_path, changed, buckets)
-    return spark.read.parquet(daily_path).select(*bt.DAILY_COLS)
+    daily = BucketedTable(spark, f"{out}/daily", buckets)
+    daily.replace(_daily_for(store.clean()).select(*bt.DAILY_COLS))
+    refresh_daily(store, daily, store.merge(_after(raw, cutoff)))
+    return daily.read().select(*bt.DAILY_COLS)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

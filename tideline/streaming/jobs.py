@@ -24,7 +24,8 @@ from tideline.operators.instruments import known_symbols
 from tideline.plans import backtest as bt
 from tideline.plans import request_jobs as rj
 from tideline.plans import sweep
-from tideline.plans.bar_store import BarStore, bucket_of
+from tideline.plans.bar_store import BarStore, BucketedTable
+from tideline.plans.maintenance_jobs import replace_symbols
 from tideline.session import materialize, run_dir
 from tideline.sources.tables import FETCHED_BARS, RUN_REQUESTS, read_instruments, table_path
 
@@ -33,7 +34,8 @@ LATEST_COLS = ["symbol", "date", "close", "sma", "macd", "macd_ema", "exposure"]
 
 def stream_source(root: str, name: str) -> str:
     """Streamable location of table ``name``: a landing folder or a single file."""
-    return table_path(root, name) + "*"
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"  # a pattern, as a stream needs, that only this path matches
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -90,22 +92,15 @@ def start_latest_exposure(spark: SparkSession, source: str, out: str, buckets: i
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep ``out/latest`` equal to ``latest_exposure`` of the bars landed so far."""
     store = BarStore(spark, f"{out}/bars", buckets)
-    latest_path = f"{out}/latest"
+    latest = BucketedTable(spark, f"{out}/latest", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(store.merge(batch).withColumn("bucket", bucket_of("symbol", buckets)))
-        touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        fresh = latest_exposure(store.clean().join(changed.select("symbol"), "symbol", "left_semi"))
-        if BarStore(spark, latest_path).exists():
-            kept = (spark.read.parquet(latest_path).where(F.col("bucket").isin(touched))
-                    .join(changed.select("symbol"), "symbol", "left_anti").select(*LATEST_COLS))
-            fresh = kept.unionByName(fresh)
-        fresh = materialize(fresh)
-        (fresh.withColumn("bucket", bucket_of("symbol", buckets)).repartition("bucket", "symbol")
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(latest_path))
+        # All symbols of the batch, not only changed ones: a batch that runs again after a
+        # stop finds its bars merged already, but the latest signals perhaps not.
+        symbols = materialize(batch.select("symbol").distinct())
+        store.merge(batch)
+        fresh = latest_exposure(store.clean().join(symbols, "symbol", "left_semi"))
+        replace_symbols(latest, symbols, fresh, LATEST_COLS)
 
     return _run(read_stream(spark, source, FETCHED_BARS, files_per_batch), handle,
                 f"{out}/checkpoint", available_now)
@@ -114,7 +109,7 @@ def start_latest_exposure(spark: SparkSession, source: str, out: str, buckets: i
 def streaming_latest_exposure(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "streaming_latest_exposure")
     start_latest_exposure(spark, stream_source(root, "fetched_bars"), out).awaitTermination()
-    return spark.read.parquet(f"{out}/latest").select(*LATEST_COLS)
+    return BucketedTable(spark, f"{out}/latest").read().select(*LATEST_COLS)
 
 
 # --- requests as they arrive ---------------------------------------------------------------
