@@ -79,7 +79,7 @@ def test_sweep_equals_runs_taken_singly(spark, data_dir):
     runs_df = spark.createDataFrame(runs, "run_key string, symbol string, price_col string, start_date date,"
                                           " end_date date, sma_window int, capital double")
     clean = bars.ingest(read_fetched_bars(spark, root))
-    got = sweep.sweep_daily(sweep.indicator_base(clean), runs_df, runs_per_bucket=2).toPandas()
+    got = sweep.sweep_daily(sweep.indicator_base(clean), runs_df, salts=2).toPandas()
     for key, sym, pc, s, e, n, cap in runs:
         g = clean_pd[clean_pd.symbol == sym].sort_values("date")
         exp = brute.backtest(list(g["date"]), list(g[pc]), list(g["close"]), n, s, e, cap)

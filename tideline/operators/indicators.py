@@ -36,22 +36,14 @@ def sma_column(price: str, n: int, key: Sequence[str] = ("symbol",)) -> Column:
     return F.when(F.count(price).over(frame) == n, F.avg(price).over(frame))
 
 
-def prefix_sum_column(price: str, key: Sequence[str] = ("symbol",)) -> Column:
+def prefix_sum_column(price: str | Column, key: Sequence[str] = ("symbol",)) -> Column:
     """Running total of ``price``; moving sums of any length are differences of it."""
     return F.sum(price).over(series_window(key).rowsBetween(Window.unboundedPreceding, 0))
 
 
 def ema_values(x: np.ndarray, span: int) -> np.ndarray:
     """``e(1) = x(1)``, ``e(t) = e(t-1) + alpha * (x(t) - e(t-1))``, ``alpha = 2 / (span + 1)``."""
-    alpha = 2.0 / (span + 1.0)
-    out = np.empty(len(x), dtype="float64")
-    if len(x) == 0:
-        return out
-    e = float(x[0])
-    for i, v in enumerate(x.tolist()):
-        e = e + alpha * (v - e)
-        out[i] = e
-    return out
+    return pd.Series(x, dtype="float64").ewm(alpha=2.0 / (span + 1.0), adjust=False).mean().to_numpy()
 
 
 def macd_values(x: np.ndarray, fast: int = settings.FAST_SPAN, slow: int = settings.SLOW_SPAN,

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Share counts are bigints.
+MAX_SHARES = 2.0 ** 63
+
+
 def settle_values(side, close, unit_pnl, capital, first, held: int = 0, cum: float = 0.0):
     """Fold date-ordered transition rows of one or more keys, in order.
 
@@ -26,7 +30,8 @@ def settle_values(side, close, unit_pnl, capital, first, held: int = 0, cum: flo
     rows continue from an earlier call.  Profit is the per-share profit times
     the quantity held coming into the row; the balance is the capital plus all
     realised profit so far; a new position takes ``balance / close`` shares
-    rounded half to even (Python's ``round``), cash takes 0.  Returns the
+    rounded half to even (Python's ``round``), cash takes 0.  An account that would
+    buy more shares than a bigint counts has failed: its profit is NaN from there on.  Returns the
     quantities, the profits and the carried ``(held, cum)``.
     """
     qty, pnl = [], []
@@ -35,7 +40,11 @@ def settle_values(side, close, unit_pnl, capital, first, held: int = 0, cum: flo
             held, cum = 0, 0.0
         p = u * held
         cum += p
-        held = round((k + cum) / c) if s != 0 else 0
+        shares = (k + cum) / c if s != 0 else 0.0
+        if abs(shares) < MAX_SHARES:
+            held = round(shares)
+        else:
+            p, cum, held = float("nan"), float("nan"), 0
         qty.append(held)
         pnl.append(p)
     return qty, pnl, (held, cum)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline import settings
@@ -174,3 +174,32 @@ def return_quantiles(daily: DataFrame, key: Sequence[str], accuracy: int = 10000
     return long.where(F.col("n") > 0).select(
         *key, "portfolio", "n", *[F.col("q")[i].alias(name) for i, name in
                                   enumerate(["q01", "q05", "q50", "q95"])])
+
+
+def drawdowns(daily: DataFrame, key: Sequence[str] = ("symbol",), tolerance: float = 1e-9) -> DataFrame:
+    """Maximum drawdown of strategy and buy-and-hold per key, with its peak, trough and recovery dates.
+
+    A drawdown is the loss from the highest value so far, as a fraction of it.  The
+    dates are those of the first deepest point, of the last day at the peak before it,
+    and of the first day back at that peak, NULL while there is none.  Values within
+    the relative and drawdowns within the absolute ``tolerance`` count as equal.
+    """
+    key = list(key)
+    values = daily.select(*key, "date", F.explode(F.create_map(
+        F.lit("strategy"), F.col("strategy_value"), F.lit("hold"), F.col("hold_value"))).alias("portfolio", "value"))
+    group = [*key, "portfolio"]
+    by_date = Window.partitionBy(*group).orderBy("date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*group)
+    at = (values.withColumn("peak", F.max("value").over(so_far))
+          .withColumn("down", 1 - F.col("value") / F.col("peak"))
+          .withColumn("deepest", F.max("down").over(whole))
+          .withColumn("trough", F.min(F.when(F.col("down") >= F.col("deepest") - tolerance, F.struct("date", "peak"))).over(whole)))
+    level = F.col("value") >= F.col("trough.peak") * (1 - tolerance)
+    found = at.groupBy(*group).agg(
+        F.max("deepest").alias("max_drawdown"), F.min("trough.date").alias("trough_date"),
+        F.max(F.when(level & (F.col("date") < F.col("trough.date")), F.col("date"))).alias("peak_date"),
+        F.min(F.when(level & (F.col("date") > F.col("trough.date")), F.col("date"))).alias("recovery_date"))
+    fell = F.col("max_drawdown") > tolerance
+    return found.select(*group, F.when(fell, F.col("max_drawdown")).otherwise(0.0).alias("max_drawdown"),
+                        *[F.when(fell, F.col(c)).alias(c) for c in ("peak_date", "trough_date", "recovery_date")])

@@ -135,17 +135,10 @@ def fan_out(per_key: DataFrame, run_map: DataFrame, salts: int = 16,
     return left.drop("_buckets").join(right.drop("_buckets"), ["run_key", "_salt"]).drop("_salt")
 
 
-def sweep_tables(clean: DataFrame, params: DataFrame) -> dict[str, DataFrame]:
-    """Daily, rolling, annual and statistics tables of a set of parameter groups."""
-    base = sweep.indicator_base(clean)
-    daily = sweep.sweep_daily(base, params)
-    with_rolling = ret.add_rolling_returns(daily, SWEEP_KEY)
-    return {
-        "daily": with_rolling,
-        "rolling": ret.rolling_returns(with_rolling, SWEEP_KEY),
-        "annual": ret.annual_returns(daily, SWEEP_KEY),
-        "summary": st.stats_and_totals(daily, SWEEP_KEY),
-    }
+def without_failed(daily: DataFrame) -> DataFrame:
+    """Daily rows of the runs whose account could be kept; one that outgrew whole share counts yields no rows."""
+    whole_run = Window.partitionBy(*SWEEP_KEY)
+    return daily.withColumn("_failed", F.max(F.isnan("realised_pnl")).over(whole_run)).where("not _failed").drop("_failed")
 
 
 def request_summary(summary: DataFrame, run_map: DataFrame) -> DataFrame:
@@ -170,7 +163,7 @@ def run_sweep(spark: SparkSession, clean: DataFrame, runs: DataFrame, out: str)
     run_map = spark.read.parquet(f"{out}/run_map")
     params = materialize(params)
     base = materialize(sweep.indicator_base(clean))
-    daily = sweep.sweep_daily(base, params)
+    daily = without_failed(sweep.sweep_daily(base, params))
     sinks.write_table(daily.select(*RUN_DAILY_COLS, "capital"), f"{out}/daily", key=SWEEP_KEY)
     daily = spark.read.parquet(f"{out}/daily")
     with_rolling = ret.add_rolling_returns(daily, SWEEP_KEY)
@@ -189,7 +182,7 @@ def run_sweep(spark: SparkSession, clean: DataFrame, runs: DataFrame, out: str)
 def sweep_summary(base: DataFrame, runs: DataFrame) -> DataFrame:
     """Per-run summary of a set of runs over an indicator base, without writing per-run tables."""
     params, run_map = grouped_runs(runs)
-    daily = sweep.sweep_daily(base, materialize(params))
+    daily = without_failed(sweep.sweep_daily(base, materialize(params)))
     return request_summary(st.stats_and_totals(daily, SWEEP_KEY), run_map)
 
 
@@ -203,7 +196,7 @@ def request_daily(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     """Per-group daily table of all valid requests, and the run-to-group map."""
     params, run_map = grouped_runs(materialize(runs_table(spark, root)))
     base = materialize(sweep.indicator_base(load_clean_bars(spark, root)))
-    return sweep.sweep_daily(base, materialize(params)), run_map
+    return without_failed(sweep.sweep_daily(base, materialize(params))), run_map
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ signals, account and returns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -361,3 +363,21 @@ def default_backtest(spark: SparkSession, root: str, out: str | None = None,
     daily.unpersist()
     return sinks.read_back(spark, written, result)
 
+
+def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
+    """How deep strategy and buy-and-hold fell in the standard run, when, and when they recovered."""
+    return st.drawdowns(daily_returns(spark, root))
+
+
+#: A long-horizon setting on opening prices, beside the standard run.
+LONG_RUN = bt.StandardRun(sma_window=200, start=dt.date(2005, 1, 1), end=dt.date(2024, 12, 31), capital=25_000.0, price="open")
+
+
+def backtest(spark: SparkSession, root: str, run: bt.StandardRun = LONG_RUN, out: str | None = None) -> DataFrame:
+    """Run one setting over every symbol: write its six tables under ``out`` and return the daily one."""
+    out = out or run_dir(spark, "backtest")
+    bars = materialize(load_clean_bars(spark, root))
+    tables = bt.backtest(bars, run)
+    for name in ("bars", "indicators", "ledger", "daily", "rolling", "annual"):
+        sinks.write_table(getattr(tables, name), f"{out}/{name}", key=KEY)
+    return sinks.read_back(spark, f"{out}/daily", tables.daily)

@@ -67,15 +67,3 @@ def materialize(df, job: str = "materialized"):
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def broadcast_if_small(df, max_rows: int = 2_000_000):
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    For tables whose size follows a catalogue (one row per symbol, say) rather
-    than the data volume: the count is checked first, so a table that outgrows
-    the limit falls back to a shuffle join instead of exhausting executors.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
