@@ -31,7 +31,6 @@ _ROLE_BACK = {v[1]: k for k, v in _ROLE.items()}
 _TURN = re.compile(r"### ([^:\n]*):(\\{0,2}) ")
 
 
-
 def _widen(text: str) -> str:
     """Control strings, also those that hold backslashes already, get a backslash after their first character."""
     return _CONTROL.sub(lambda m: f"{m[0][0]}\\{m[0][1:]}", text)
@@ -129,14 +128,21 @@ def read_turns(formatted: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["conv_id", "role", "text", "learned", "chars"]
+        turns, held = [], 0
         for batch in batches:
             for conv, text, loss in zip(batch["conv_id"].astype("Int64"), batch["formatted"], batch["loss"]):
                 masks = {int(start): int(end) for start, end in loss}
-                turns, before = [], 0
+                before = 0
                 for role, content, start, end in parse(text):
                     turns.append((conv, role, content, content if masks.get(start) == end else None, end + len(END) - before))
                     before = end + len(END)
-                yield pd.DataFrame(turns, columns=["conv_id", "role", "text", "learned", "chars"]).astype({"conv_id": "Int64"})
+                held += len(text)
+                if held >= PIECE_CHARS:  # short conversations share a frame, long ones pass piece by piece
+                    yield pd.DataFrame(turns, columns=columns).astype({"conv_id": "Int64"})
+                    turns, held = [], 0
+        if turns:
+            yield pd.DataFrame(turns, columns=columns).astype({"conv_id": "Int64"})
 
     return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
             .mapInPandas(read, "conv_id long, role string, text string, learned string, chars long"))
