@@ -35,11 +35,13 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(texts), (mixed(np.concatenate(slots)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def fit(texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 8, alpha: float = 1.0, beta: float = 1.0,
-        l1: float = 15.0, l2: float = 0.0, least_texts: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Slots with a weight, and their weights, learned by FTRL-proximal from labelled texts.
+def fit(texts: pa.ChunkedArray, labels: np.ndarray, choose_l1: float = 20.0, weigh_l1: float = 1.0,
+        least_texts: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Slots with a weight, and their weights, learned from labelled texts.
 
-    Slots that fewer than ``least_texts`` of the texts have are left out.
+    A first pass with the penalty ``choose_l1`` finds the telling slots among those that at
+    least ``least_texts`` of the texts have.  So strong a penalty also shrinks their weights,
+    so a second pass over these slots alone weighs them anew with ``weigh_l1``.
     """
     rows = [np.array([INTERCEPT])] * len(labels)
     at = 0
@@ -54,13 +56,24 @@ def fit(texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 8, alpha: floa
     texts_with = np.zeros(INTERCEPT + 1, np.int64)
     for slots in rows:
         texts_with[slots] += 1
-    texts_with[INTERCEPT] = least_texts
-    rows = [slots[texts_with[slots] >= least_texts] for slots in rows]
+    chosen = texts_with >= least_texts
+    for l1 in (choose_l1, weigh_l1):
+        chosen[INTERCEPT] = True
+        rows = [slots[chosen[slots]] for slots in rows]
+        weights = learn(rows, labels, l1)
+        chosen = weights != 0
+    kept = np.flatnonzero(weights)
+    return kept, weights[kept]
+
+
+def learn(rows: list[np.ndarray], labels: np.ndarray, l1: float, epochs: int = 8, alpha: float = 1.0,
+          beta: float = 1.0) -> np.ndarray:
+    """Weights of all slots by FTRL-proximal, from the slots of each labelled text."""
     z, n = np.zeros(INTERCEPT + 1), np.zeros(INTERCEPT + 1)
 
     def weight(slots: np.ndarray | slice) -> np.ndarray:
         pull = np.maximum(np.abs(z[slots]) - l1, 0) * np.sign(z[slots])
-        return -pull / ((beta + np.sqrt(n[slots])) / alpha + l2)
+        return -pull * alpha / (beta + np.sqrt(n[slots]))
 
     order = np.random.Generator(np.random.PCG64(5))
     for _ in range(epochs):
@@ -71,9 +84,7 @@ def fit(texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 8, alpha: floa
             square = slope * slope
             z[slots] += slope - (np.sqrt(n[slots] + square) - np.sqrt(n[slots])) / alpha * w
             n[slots] += square
-    weights = weight(slice(None))
-    kept = np.flatnonzero(weights)
-    return kept, weights[kept]
+    return weight(slice(None))
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
