@@ -149,3 +149,16 @@ def test_quantiles_within_rank_error(spark, data_dir):
 
 def test_reason_order_is_fixed():
     assert rq.REASONS == REASONS
+
+
+def test_each_reason_for_a_run_without_data(spark):
+    bars = spark.sql("SELECT 'AAA' AS symbol, explode(sequence(date'2020-01-01', date'2020-06-30')) AS date")
+    asked = [("whole", "AAA", "2020-01-01", "2020-06-30", 50), ("last day", "AAA", "2020-06-30", "2021-01-01", 182),
+             ("one short", "AAA", "2020-01-01", "2020-06-30", 183), ("early", "AAA", "2019-01-01", "2020-01-05", 1),
+             ("before", "AAA", "2018-01-01", "2019-12-31", 1), ("after", "AAA", "2020-07-01", "2021-01-01", 1),
+             ("unknown", "BBB", "2020-01-01", "2020-06-30", 1)]
+    runs = spark.createDataFrame(asked, "run_id string, symbol string, s string, e string, sma_window int").selectExpr(
+        "run_id", "symbol", "date(s) AS start_date", "date(e) AS end_date", "sma_window")
+    got = {r.run_id: r.reason for r in rj.missing_data_reasons(runs, bars).collect()}
+    assert got == {"one short": "before_warmup", "early": "before_warmup", "before": "outside_history",
+                   "after": "outside_history", "unknown": "no_bars"}

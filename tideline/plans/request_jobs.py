@@ -217,27 +217,31 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runs_without_data(spark: SparkSession, root: str) -> DataFrame:
-    """Valid runs that yield no rows, with the reason.
+    """Valid runs that yield no rows, with the reason."""
+    runs = runs_table(spark, root).select("run_id", "symbol", "start_date", "end_date", "sma_window")
+    return missing_data_reasons(materialize(runs), load_clean_bars(spark, root))
 
-    Per-symbol facts (has clean bars, the date of row ``k`` for any ``k``) come
-    from one numbered pass over the clean bars; a run needs only its symbol's
-    bars inside its range, found by the same year-bucket join as the sweep.
+
+def missing_data_reasons(runs: DataFrame, clean: DataFrame) -> DataFrame:
+    """The ``runs`` for which ``clean`` has no usable bar, and why.
+
+    ``reason`` is ``no_bars`` for a symbol without any, ``outside_history`` where none
+    lies in the range, and ``before_warmup`` where the range ends before the indicators
+    begin.  The last bar up to a run's end date and its place in the history decide, so
+    they are looked up once per symbol and end date, and no run meets its single bars.
     """
-    runs = runs_table(spark, root)
-    clean = load_clean_bars(spark, root)
-    w = Window.partitionBy("symbol").orderBy("date")
-    numbered = clean.select("symbol", "date", F.row_number().over(w).alias("rn"))
-    has_bars = clean.select("symbol").distinct().withColumn("_has", F.lit(True))
-    r = runs.select("run_id", "symbol", "start_date", "end_date", "sma_window")
-    first_row = F.greatest(F.col("sma_window"), F.lit(settings.MACD_WARMUP))
-    in_range = (sweep.runs_meet_bars(r.withColumn("run_key", F.col("run_id")), numbered)
-                .groupBy("run_id").agg(F.count(F.lit(1)).alias("_in_range"),
-                                       F.count_if(F.col("rn") >= first_row).alias("_usable")))
-    df = r.join(has_bars, "symbol", "left").join(in_range, "run_id", "left")
-    reason = (F.when(F.col("_has").isNull(), F.lit("no_bars"))
-              .when(F.coalesce(F.col("_in_range"), F.lit(0)) == 0, F.lit("outside_history"))
-              .when(F.col("_usable") == 0, F.lit("before_warmup")))
-    return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    ends = runs.select("symbol", F.col("end_date").alias("date")).distinct()
+    days = clean.select("symbol", "date", F.col("date").alias("bar")).unionByName(ends, allowMissingColumns=True)
+    until = Window.partitionBy("symbol").orderBy("date")  # includes a bar of the end date itself
+    place = lambda: F.concat_ws(" ", "symbol", "end_date")
+    known = days.select(
+        "symbol", F.col("date").alias("end_date"), "bar", F.max("bar").over(until).alias("_last"),
+        F.count("bar").over(until).alias("_rows"), F.count("bar").over(Window.partitionBy("symbol")).alias("_all"),
+    ).where("bar IS NULL").select(place().alias("run_key"), "_last", "_rows", "_all")
+    reason = (F.when(F.col("_all") == 0, "no_bars")
+              .when(F.col("_last").isNull() | (F.col("_last") < F.col("start_date")), "outside_history")
+              .when(F.col("_rows") < F.greatest("sma_window", F.lit(settings.MACD_WARMUP)), "before_warmup"))
+    return (fan_out(known, runs.withColumn("run_key", place())).withColumn("reason", reason).where("reason IS NOT NULL")
             .select("run_id", "symbol", "start_date", "end_date", "sma_window", "reason"))
 
 
