@@ -70,6 +70,27 @@ def test_resumed_sweep_equals_uninterrupted(spark, data_dir):
     assert rows(again, rj.SUMMARY_COLS) == rows(full, rj.SUMMARY_COLS)
 
 
+def test_a_restart_finds_its_folder_until_the_inputs_change(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    names = ["instruments", "run_requests"]
+    assert mj.input_state(spark, root, names) == mj.input_state(spark, root, names[::-1])
+    spark.range(3).write.parquet(f"{tmp_path}/few.parquet")
+    before = mj.input_state(spark, str(tmp_path), ["few"])
+    spark.range(3).write.mode("append").parquet(f"{tmp_path}/few.parquet")
+    assert mj.input_state(spark, str(tmp_path), ["few"]) != before
+
+
+def test_a_stopped_write_is_neither_read_nor_removed(spark, tmp_path):
+    half = tmp_path / "table" / "0-stopped"
+    half.mkdir(parents=True)
+    (half / "part-0.parquet").write_text("cut short")
+    assert mj.written_once(spark, f"{tmp_path}/table", None) is None
+    first = mj.written_once(spark, f"{tmp_path}/table", lambda: spark.range(5))
+    assert spark.read.parquet(first).count() == 5
+    assert mj.written_once(spark, f"{tmp_path}/table", lambda: spark.range(9)).endswith(first.rsplit("/", 1)[1])
+    assert (half / "part-0.parquet").exists()
+
+
 def landing_folder(spark, raw, order_col, parts):
     """Copy a table into ``parts`` files by arrival order, as a landing folder receives them."""
     folder = run_dir(spark, "test_landing")

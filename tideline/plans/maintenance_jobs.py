@@ -10,6 +10,8 @@ skips finished chunks and never exposes a partial one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from tideline.plans import request_jobs as rj
 from tideline.plans import sweep
 from tideline.plans.bar_store import BarStore, BucketedTable, bucket_of
 from tideline.plans.data_jobs import load_clean_bars
-from tideline.session import materialize, run_dir
+from tideline.session import materialize, run_dir, shared_dir
 from tideline.sources.tables import read_fetched_bars
 
 CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -94,10 +96,29 @@ def incremental_refresh(spark: SparkSession, root: str, out: str | None = None,
     return daily.read().select(*bt.DAILY_COLS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def input_state(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A key of the files of some tables: their paths, sizes and times of change."""
+    files = spark.read.format("binaryFile").load([f"{root}/{n}.parquet" for n in names])
+    count, total = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")).agg(
+        F.count("h"), F.sum("h")).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
+def written_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame] | None) -> str | None:
+    """Path of the finished table under ``folder``, written from ``make()`` if there is none yet.
+
+    Every attempt has a folder of its own, so what a stopped one left is neither read
+    nor removed.  Without ``make`` a missing table is None.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts = sorted(f.getPath().toString() for f in fs.listStatus(path)) if fs.exists(path) else []
+    finished = next((a for a in attempts if fs.exists(hadoop.Path(f"{a}/_SUCCESS"))), None)
+    if finished is None and make is not None:
+        finished = f"{folder}/{uuid.uuid4().hex}"
+        make().write.parquet(finished)
+    return finished
 
 
 def resume_request_backtests(spark: SparkSession, root: str, out: str | None = None, chunks: int = 4,
@@ -107,27 +128,27 @@ def resume_request_backtests(spark: SparkSession, root: str, out: str | None = N
     Runs are split by a hash of their parameter key, so equal parameters fall
     in one chunk.  A chunk is complete when its ``_SUCCESS`` marker exists
     (written by Spark's output committer after all files are in place);
-    complete chunks are skipped, incomplete ones are rewritten from scratch.
-    ``stop_after`` stops after that many chunks were computed in this call, as
-    an interrupted job would.  The result reads complete chunks only.
+    complete chunks are skipped, others are computed from scratch.  Without ``out``
+    the folder follows from the input files and ``chunks``: a restart over the same
+    files finds its chunks, and changed files start a new sweep; after a change of the
+    rules themselves, pass a new ``out``.  ``stop_after`` stops after that many chunks
+    were computed in this call, as an interrupted job would.
+    The result reads complete chunks only.
     """
-    out = out or run_dir(spark, "resume_request_backtests")
+    if out is None:
+        state = input_state(spark, root, ["fetched_bars", "instruments", "run_requests"])
+        out = f"{shared_dir(spark)}/tideline/resume_request_backtests/{state}-{chunks}"
     runs = rj.runs_table(spark, root).withColumn("_chunk", F.pmod(F.xxhash64(rj.parameter_key()), F.lit(chunks)))
-    base_path = f"{out}/indicator_base"
-    if not _exists(spark, f"{base_path}/_SUCCESS"):
-        sweep.indicator_base(load_clean_bars(spark, root)).write.mode("overwrite").parquet(base_path)
-    base = spark.read.parquet(base_path)
-    done_now = 0
+    base = spark.read.parquet(written_once(
+        spark, f"{out}/indicator_base", lambda: sweep.indicator_base(load_clean_bars(spark, root))))
+    complete, computed = [], 0
     for k in range(chunks):
-        target = f"{out}/chunks/chunk={k}"
-        if _exists(spark, f"{target}/_SUCCESS"):
-            continue
-        if stop_after is not None and done_now >= stop_after:
-            break
-        summary = rj.sweep_summary(base, runs.where(F.col("_chunk") == k).drop("_chunk"))
-        summary.write.mode("overwrite").parquet(target)
-        done_now += 1
-    complete = [f"{out}/chunks/chunk={k}" for k in range(chunks) if _exists(spark, f"{out}/chunks/chunk={k}/_SUCCESS")]
+        folder = f"{out}/chunks/chunk={k}"
+        path = written_once(spark, folder, None)
+        if path is None and (stop_after is None or computed < stop_after):
+            path = written_once(spark, folder, lambda: rj.sweep_summary(base, runs.where(F.col("_chunk") == k).drop("_chunk")))
+            computed += 1
+        complete += [path] if path else []
     if not complete:
         return spark.createDataFrame([], rj.summary_schema())
     return spark.read.schema(rj.summary_schema()).parquet(*complete).select(*rj.SUMMARY_COLS)
