@@ -21,8 +21,8 @@ def account(spark, rows, capital=1000.0, dates=None, shuffle=True):
     df = spark.createDataFrame(data, "symbol string, date date, close double, exposure string, capital double")
     df = df.withColumn("side", sig.side_column())
     df = sig.add_position_flags(df, KEY)
-    df = led.add_trades(led.settle(df, KEY), KEY)
-    return ret.add_daily_returns(df, KEY)
+    df = led.add_trades(led.settle(df, KEY))
+    return ret.add_daily_returns(df)
 
 
 NINE = [(100, "long"), (110, "long"), (120, "short"), (114, "short"), (110, "cash"), (105, "cash"),

@@ -40,3 +40,9 @@ def test_bar_scan_reads_only_needed_columns_and_pushes_dates(spark, data_dir):
 def test_current_bar_choice_is_a_hash_aggregate(spark, data_dir):
     text = plan_text(dj.load_clean_bars(spark, os.path.join(data_dir, "sf0.001")))
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_positions_account_and_returns_share_one_shuffle(spark, data_dir):
+    daily = plan_text(sj.daily_returns(spark, os.path.join(data_dir, "sf0.001")))
+    signals = plan_text(sj.exposure_signals(spark, os.path.join(data_dir, "sf0.001")))
+    assert daily.count("Exchange hashpartitioning") == signals.count("Exchange hashpartitioning") + 1

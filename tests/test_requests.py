@@ -162,3 +162,18 @@ def test_each_reason_for_a_run_without_data(spark):
     got = {r.run_id: r.reason for r in rj.missing_data_reasons(runs, bars).collect()}
     assert got == {"one short": "before_warmup", "early": "before_warmup", "before": "outside_history",
                    "after": "outside_history", "unknown": "no_bars"}
+
+
+def test_a_run_that_outgrows_share_counts_is_listed_and_stops_no_other(spark, tmp_path):
+    # Made-up prices: a slow rise, so that every run holds a long position.
+    bars = spark.sql("SELECT 'AAA' AS symbol, date_add(date'2020-01-01', i) AS date, 10 + i / 10D AS open, 10 + i / 10D AS close"
+                     " FROM (SELECT explode(sequence(0, 199)) AS i)")
+    runs = spark.createDataFrame([(1, "AAA", 1000.0), (2, "AAA", 1e23), (3, "BBB", 1000.0), (4, "AAA", 1000.0)],
+                                 "run_id long, symbol string, starting_capital double").selectExpr(
+        "run_id", "symbol", "'close' AS price_col", "date'2020-01-01' AS start_date", "date'2020-12-31' AS end_date",
+        "50 AS sma_window", "starting_capital")
+    together = rj.run_sweep(spark, bars, runs, str(tmp_path / "all"))
+    alone = rj.run_sweep(spark, bars, runs.where("run_id in (1, 4)"), str(tmp_path / "some"))
+    assert sorted(together.collect()) == sorted(alone.collect()) and alone.count() == 4
+    reasons = {r.run_id: r.reason for r in spark.read.parquet(str(tmp_path / "all" / "unanswered")).collect()}
+    assert reasons == {2: "too_many_shares", 3: "no_bars"}

@@ -4,15 +4,15 @@ Each position's size is the whole balance divided by the entry price, rounded
 half to even, and each balance depends on the previous size, so the account
 is an ordered fold that no window function can express.  The fold visits
 transition rows only (the first row and rows whose side changes); everything
-between transitions follows with running windows.
+between transitions follows from the latest one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,10 +31,10 @@ def settle_values(side, close, unit_pnl, capital, first, held: int = 0, cum: flo
     the quantity held coming into the row; the balance is the capital plus all
     realised profit so far; a new position takes ``balance / close`` shares
     rounded half to even (Python's ``round``), cash takes 0.  An account that would
-    buy more shares than a bigint counts has failed: its profit is NaN from there on.  Returns the
-    quantities, the profits and the carried ``(held, cum)``.
+    buy more shares than a bigint counts has failed: its profit is NaN from there on.  Returns
+    the quantities, the profits and the running profits.
     """
-    qty, pnl = [], []
+    qty, pnl, total = [], [], []
     for s, c, u, k, f in zip(side, close, unit_pnl, capital, first):
         if f:
             held, cum = 0, 0.0
@@ -47,54 +47,54 @@ def settle_values(side, close, unit_pnl, capital, first, held: int = 0, cum: flo
             p, cum, held = float("nan"), float("nan"), 0
         qty.append(held)
         pnl.append(p)
-    return qty, pnl, (held, cum)
+        total.append(cum)
+    return qty, pnl, total
+
+
+#: Columns that the fold adds.  The previous value and position are those of the key's row before.
+ACCOUNT = T.StructType([
+    T.StructField("_qty", T.LongType()), T.StructField("realised_pnl", T.DoubleType()),
+    T.StructField("cum_pnl", T.DoubleType()), T.StructField("held_qty", T.LongType()),
+    T.StructField("position", T.LongType()), T.StructField("strategy_value", T.DoubleType()),
+    T.StructField("previous_position", T.LongType()), T.StructField("previous_value", T.DoubleType())])
 
 
 def _fold(key: Sequence[str], df: DataFrame) -> DataFrame:
-    """Attach ``_qty`` and ``_pnl`` to every row; non-NULL ``_qty`` marks a settled row.
+    """Attach the ``ACCOUNT`` columns to every row; non-NULL ``_qty`` marks a settled row.
 
     The rows are clustered by key and sorted by date within each partition
     (the windows that produced them already are, so the guards below cost
     nothing), and one pass per partition walks them in order, batch after
-    batch, visiting only the settled rows: the first row of a key, where the
-    account restarts, and rows whose side changes.  Dates travel as day
-    numbers, so the pass exchanges numeric Arrow columns apart from the key.
+    batch.  Only the settled rows are visited one by one: the first row of a key, where
+    the account restarts, and rows whose side changes.  What later steps need of the
+    row before is attached here too, because Spark no longer knows the order of the result.
     """
-    df = (df.repartition(*key).sortWithinPartitions(*key, "date")
-          .withColumn("_day", F.unix_date("date")).drop("date"))
-    schema = T.StructType(list(df.schema.fields) + [T.StructField("_qty", T.LongType()),
-                                                    T.StructField("_pnl", T.DoubleType())])
-    carried = {"held": 0, "cum": 0.0}
-
-    def per_partition(batches):
-        for pdf in batches:
-            n = len(pdf)
-            first = pdf["is_first"].to_numpy(dtype=bool)
-            idx = np.flatnonzero(pdf["changed"].to_numpy(dtype=bool) | first)
-            qty, pnl = _settle_batch(pdf, idx, first, carried)
-            values = np.zeros(n, dtype="int64")
-            missing = np.ones(n, dtype=bool)
-            values[idx] = qty
-            missing[idx] = False
-            amounts = np.zeros(n, dtype="float64")
-            amounts[idx] = pnl
-            pdf["_qty"] = pd.arrays.IntegerArray(values, missing)
-            pdf["_pnl"] = amounts
-            yield pdf
-
-    out = df.mapInPandas(per_partition, schema)
-    return out.withColumn("date", F.date_from_unix_date("_day")).drop("_day")
-
-
-def _settle_batch(pdf: pd.DataFrame, idx: np.ndarray, first: np.ndarray, carried: dict):
-    """Fold the settled rows of one batch, continuing the account carried from the previous batch."""
-    qty, pnl, (carried["held"], carried["cum"]) = settle_values(
-        pdf["side"].to_numpy()[idx].tolist(),
-        pdf["close"].to_numpy(dtype="float64")[idx].tolist(),
-        pdf["unit_pnl"].to_numpy(dtype="float64")[idx].tolist(),
-        pdf["capital"].to_numpy(dtype="float64")[idx].tolist(),
-        first[idx].tolist(), carried["held"], carried["cum"])
-    return qty, pnl
+    df = df.repartition(*key).sortWithinPartitions(*key, "date")
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, cum, position, value = 0, 0.0, 0, 0.0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            side, close, unit_pnl, capital, entry, first, changed = (
+                batch.column(c).to_numpy(zero_copy_only=False)
+                for c in ("side", "close", "unit_pnl", "capital", "entry_price", "is_first", "changed"))
+            settled = first | changed
+            qty, pnl, total = settle_values(*(x[settled].tolist() for x in (side, close, unit_pnl, capital, first)), held, cum)
+            latest = np.cumsum(settled)  # 0 where a row continues the account of the batch before
+            helds, cums = np.array([held, *qty], "int64")[latest], np.array([cum, *total])[latest]
+            profits = np.zeros(len(side))
+            profits[settled] = pnl
+            positions = side * helds
+            values = capital + cums + positions * (close - entry)
+            before = np.where(first, 0, np.append(position, positions[:-1]))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(helds, mask=~settled), pa.array(profits), pa.array(cums), pa.array(helds),
+                 pa.array(positions), pa.array(values), pa.array(before), pa.array(np.append(value, values[:-1]), mask=first)],
+                [*batch.schema.names, *ACCOUNT.names])
+            held, cum, position, value = int(helds[-1]), float(cums[-1]), positions[-1], values[-1]
+
+    return df.mapInArrow(per_partition, T.StructType([*df.schema.fields, *ACCOUNT.fields]))
 
 
 def settle(flags: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,29 +102,24 @@ def settle(flags: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``flags`` comes from ``add_position_flags`` and carries ``capital``.
     Adds ``cum_pnl`` (running realised profit), ``held_qty`` (last non-NULL
-    quantity), ``position`` (signed shares) and ``strategy_value``.
+    quantity), ``position`` (signed shares) and ``strategy_value``, and for the steps that
+    compare rows ``first_close``, ``previous_close``, ``previous_position`` and
+    ``previous_value``, so that these need no window, and no shuffle, of their own.
     """
-    df = _fold(key, flags.drop(*[c for c in ("is_entry", "prev_side", "open", "rn") if c in flags.columns]))
     w = Window.partitionBy(*key).orderBy("date")
-    cum = w.rowsBetween(Window.unboundedPreceding, 0)
-    holding = F.col("side") != 0
-    trade_qty = F.when(F.col("_qty").isNotNull(), F.col("_qty")).when(~holding, F.lit(0).cast("bigint"))
-    df = df.withColumn("trade_qty", trade_qty).withColumn("realised_pnl", F.col("_pnl"))
-    df = (df.withColumn("cum_pnl", F.sum("realised_pnl").over(cum))
-          .withColumn("held_qty", F.last("trade_qty", ignorenulls=True).over(cum)))
-    settled = F.col("capital") + F.col("cum_pnl")
-    balance = F.when(F.col("_qty").isNotNull() | ~holding, settled)
-    value = settled + F.col("side") * F.col("held_qty") * (F.col("close") - F.col("entry_price"))
-    return (df.withColumn("balance", balance)
-            .withColumn("strategy_value", value)
-            .withColumn("position", (F.col("side") * F.col("held_qty")).cast("bigint"))
-            .drop("_qty", "_pnl"))
-
-
-def add_trades(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    df = flags.drop("is_entry", "prev_side", "open", "rn").withColumns({
+        "first_close": F.first("close").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "previous_close": F.lag("close").over(w)})
+    df = _fold(key, df)
+    in_cash = F.col("side") == 0
+    return (df.withColumn("trade_qty", F.when(F.col("_qty").isNotNull() | in_cash, F.col("held_qty")))
+            .withColumn("balance", F.when(F.col("_qty").isNotNull() | in_cash, F.col("capital") + F.col("cum_pnl")))
+            .drop("_qty"))
+
+
+def add_trades(df: DataFrame) -> DataFrame:
     """Attach ``trade``: the change in signed position, from 0 before the first row."""
-    w = Window.partitionBy(*key).orderBy("date")
-    return df.withColumn("trade", F.col("position") - F.lag("position", 1, 0).over(w))
+    return df.withColumn("trade", F.col("position") - F.col("previous_position"))
 
 
 def trade_list(ledger: DataFrame, key: Sequence[str] = ("symbol",)) -> DataFrame:

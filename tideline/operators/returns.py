@@ -11,18 +11,16 @@ from tideline import settings
 from tideline.functions.columns import log_ratio
 
 
-def add_daily_returns(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Attach buy-and-hold value and both daily log returns.
+def add_daily_returns(df: DataFrame) -> DataFrame:
+    """Attach buy-and-hold value and both daily log returns to a settled account.
 
     Buy-and-hold buys fractional shares with the capital at the first close.
     A log return is NULL on a key's first row and wherever a value is not positive.
     """
-    w = Window.partitionBy(*key).orderBy("date")
-    first_close = F.first("close").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return (df.withColumn("hold_value", F.col("capital") * F.col("close") / first_close)
-            .withColumn("hold_log_return", log_ratio(F.col("close"), F.lag("close").over(w)))
-            .withColumn("strategy_log_return",
-                        log_ratio(F.col("strategy_value"), F.lag("strategy_value").over(w))))
+    return (df.withColumn("hold_value", F.col("capital") * F.col("close") / F.col("first_close"))
+            .withColumn("hold_log_return", log_ratio(F.col("close"), F.col("previous_close")))
+            .withColumn("strategy_log_return", log_ratio(F.col("strategy_value"), F.col("previous_value")))
+            .drop("first_close", "previous_close", "previous_position", "previous_value"))
 
 
 def add_rolling_returns(df: DataFrame, key: Sequence[str], rows: int = settings.ROLLING_ROWS) -> DataFrame:

@@ -33,8 +33,8 @@ def evaluate(rows: DataFrame, key: Sequence[str], price: str = "close") -> DataF
     df = sig.add_position_flags(df, key)
     df = led.settle(df, key)
     df = sig.add_labels(df)
-    df = led.add_trades(df, key)
-    return ret.add_daily_returns(df, key)
+    df = led.add_trades(df)
+    return ret.add_daily_returns(df)
 
 
 @dataclass(frozen=True)

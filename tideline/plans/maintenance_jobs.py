@@ -133,7 +133,8 @@ def resume_request_backtests(spark: SparkSession, root: str, out: str | None = N
     files finds its chunks, and changed files start a new sweep; after a change of the
     rules themselves, pass a new ``out``.  ``stop_after`` stops after that many chunks
     were computed in this call, as an interrupted job would.
-    The result reads complete chunks only.
+    The result reads complete chunks only.  After the last one, the runs without an answer
+    are listed under ``unanswered`` with the reason.
     """
     if out is None:
         state = input_state(spark, root, ["fetched_bars", "instruments", "run_requests"])
@@ -151,4 +152,7 @@ def resume_request_backtests(spark: SparkSession, root: str, out: str | None = N
         complete += [path] if path else []
     if not complete:
         return spark.createDataFrame([], rj.summary_schema())
-    return spark.read.schema(rj.summary_schema()).parquet(*complete).select(*rj.SUMMARY_COLS)
+    answers = spark.read.schema(rj.summary_schema()).parquet(*complete).select(*rj.SUMMARY_COLS)
+    if len(complete) == chunks:
+        written_once(spark, f"{out}/unanswered", lambda: rj.unanswered_runs(runs.drop("_chunk"), answers, base))
+    return answers

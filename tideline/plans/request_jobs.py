@@ -128,7 +128,7 @@ def fan_out(per_key: DataFrame, run_map: DataFrame, salts: int = 16,
         return left.join(right, ["run_key", "_salt"]).drop("_salt")
     sizes = (run_map.groupBy("run_key").agg(F.count(F.lit(1)).alias("_runs"))
              .select("run_key", F.ceil(F.col("_runs") / runs_per_bucket).cast("int").alias("_buckets")))
-    left = (run_map.join(sizes, "run_key")
+    left = (fan_out(sizes, run_map, salts)
             .withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.col("_buckets")).cast("int")))
     right = (per_key.join(sizes, "run_key")
              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))))
@@ -156,10 +156,11 @@ def run_sweep(spark: SparkSession, clean: DataFrame, runs: DataFrame, out: str)
 
     The daily table is written once and every later table is derived from the
     written copy, which also cuts the lineage of the account fold.  Tables
-    are keyed by ``run_key``; ``run_map`` ties every ``run_id`` to its key.
+    are keyed by ``run_key``; ``run_map`` ties every ``run_id`` to its key, and
+    ``unanswered`` lists the runs without rows and why.
     """
     params, run_map = grouped_runs(runs)
-    sinks.write_table(run_map, f"{out}/run_map", key=["run_key"])
+    sinks.write_table(run_map, f"{out}/run_map", key=["run_id"])
     run_map = spark.read.parquet(f"{out}/run_map")
     params = materialize(params)
     base = materialize(sweep.indicator_base(clean))
@@ -176,7 +177,9 @@ def run_sweep(spark: SparkSession, clean: DataFrame, runs: DataFrame, out: str)
     sinks.write_table(stats, f"{out}/stats", key=SWEEP_KEY)
     summary = request_summary(st.stats_and_totals(daily, SWEEP_KEY), run_map)
     sinks.write_table(summary, f"{out}/summary", key=["run_id"])
-    return sinks.read_back(spark, f"{out}/summary", summary)
+    summary = sinks.read_back(spark, f"{out}/summary", summary)
+    sinks.write_table(unanswered_runs(runs, summary, base), f"{out}/unanswered", key=["run_id"])
+    return summary
 
 
 def sweep_summary(base: DataFrame, runs: DataFrame) -> DataFrame:
@@ -202,11 +205,9 @@ def request_daily(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures per evaluated request: range, days, trades, final values and exposure."""
     daily, run_map = request_daily(spark, root)
-    w = Window.partitionBy("run_key").orderBy("date")
-    traded = daily.withColumn("_traded", F.col("position") != F.lag("position", 1, 0).over(w))
-    per = traded.groupBy("run_key").agg(
+    per = daily.groupBy("run_key").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.count(F.lit(1)).alias("rows"), F.count_if("_traded").alias("trades"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("trade") != 0).alias("trades"),
         F.max_by("strategy_value", "date").alias("final_strategy_value"),
         F.max_by("hold_value", "date").alias("final_hold_value"),
         F.max_by("exposure", "date").alias("final_exposure"),
@@ -245,6 +246,18 @@ def missing_data_reasons(runs: DataFrame, clean: DataFrame) -> DataFrame:
             .select("run_id", "symbol", "start_date", "end_date", "sma_window", "reason"))
 
 
+def unanswered_runs(runs: DataFrame, answers: DataFrame, bars: DataFrame) -> DataFrame:
+    """The ``runs`` without a row in ``answers``, and why: run_id, symbol and ``reason``.
+
+    ``reason`` is one of ``missing_data_reasons``, or ``too_many_shares`` where the account
+    came to buy more shares than can be counted.
+    """
+    left = materialize(runs.join(answers.select("run_id").distinct(), "run_id", "left_anti"), "unanswered-runs")
+    without_data = missing_data_reasons(left, bars).select("run_id", "reason")
+    return left.join(without_data, "run_id", "left").select(
+        "run_id", "symbol", F.coalesce("reason", F.lit("too_many_shares")).alias("reason"))
+
+
 def request_response(spark: SparkSession, root: str) -> DataFrame:
     """Each request answered as the dashboard does: its result tables as JSON records.
 

@@ -121,7 +121,7 @@ def start_request_backtests(spark: SparkSession, source: str, instruments: DataF
 
     ``base`` is the static indicator base of the clean bars.  Repeated request
     ids are dropped by the stream's de-duplication state across batches; each
-    batch writes its rejections and answers to folders named by batch id.
+    batch writes its rejections, its answers and the runs without one to folders named by batch id.
     """
     symbols = known_symbols(instruments)
     stream = read_stream(spark, source, RUN_REQUESTS, files_per_batch).dropDuplicates(["request_id"])
@@ -129,8 +129,11 @@ def start_request_backtests(spark: SparkSession, source: str, instruments: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         v = materialize(rq.validate(batch, symbols))
         rq.rejected_from(v).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
-        answers = rj.sweep_summary(base, rq.runs_from(v))
-        answers.write.mode("overwrite").parquet(f"{out}/answers/batch={batch_id}")
+        runs = rq.runs_from(v)
+        path = f"{out}/answers/batch={batch_id}"
+        rj.sweep_summary(base, runs).write.mode("overwrite").parquet(path)
+        answers = batch.sparkSession.read.schema(rj.summary_schema()).parquet(path)
+        rj.unanswered_runs(runs, answers, base).write.mode("overwrite").parquet(f"{out}/unanswered/batch={batch_id}")
 
     return _run(stream, handle, f"{out}/checkpoint", available_now)
 
