@@ -23,14 +23,6 @@ def macd_signal_column(price: str = "close", tol: float = settings.EQUALITY_TOLE
             .otherwise(F.lit("short")))
 
 
-def exposure_column(price: str = "close", tol: float = settings.EQUALITY_TOLERANCE) -> Column:
-    p, sma = F.col(price), F.col("sma")
-    band = tol * p
-    return (F.when(p - sma > band, F.lit("long"))
-            .when((sma - p > band) & (F.col("macd_signal") == "short"), F.lit("short"))
-            .otherwise(F.lit("cash")))
-
-
 def side_column(exposure: str = "exposure") -> Column:
     e = F.col(exposure)
     return F.when(e == "long", 1).when(e == "short", -1).otherwise(0).cast("int")
