@@ -25,6 +25,19 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_dup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_copies_edited_apart_share_the_class_of_their_original(spark):
+    # Copies made up for the test: each is like the original by about 0.85, but less than 0.8 like other copies.
+    original = words(70, 300).split()
+    texts = [(500, " ".join(original))]
+    for i in range(1000):
+        copy, r = list(original), random.Random(i)
+        for part in range(5):
+            copy[part * 60 + r.randrange(5, 55)] = f"edit{i}x{part}"
+        texts.append((i if i < 500 else i + 1, " ".join(copy)))
+    got = near_dup.near_duplicates(documents(spark, texts)).collect()
+    assert len(got) == 1001 and {r.class_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
 def test_chains_become_one_component(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101)]
     got = near_dup.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()

@@ -4,8 +4,10 @@ Documents are weighted sets of shingles of five words.  A shingle's weight grows
 its repeats in the document and its rarity in the corpus.  Improved consistent weighted
 sampling draws samples that two documents share with a chance equal to their weighted
 Jaccard similarity; four samples make a band, and documents that share a band are
-candidates.  Within a band each is compared only with a pivot, the weighted Jaccard
-similarity of the whole texts decides, and chains of links form the classes.
+candidates.  The weighted Jaccard similarity of the whole texts decides, and chains of
+links form the classes.  Each band is compared with one pivot after another until all
+its pairs are either compared or in one class, so that large groups need few comparisons
+and the classes are still those of comparing all pairs.
 
 Exact copies are one text throughout, so large groups of them cost no comparisons.
 """
@@ -107,10 +109,9 @@ class WeightedSampler:
 
 
 def band_keys(docs: DataFrame, rarity) -> DataFrame:
-    """(text_key, row, keys) per row of ``docs`` (text_key, row, text); texts without words have no keys.
+    """(text_key, row, weight, keys) per row of ``docs`` (text_key, row, text): the mean weight of its shingles and a key for each band.
 
-    Besides a key for each band there is one for each pair of neighbouring bands: in a
-    crowded band, where the pivot may be a stranger, it brings closer texts together.
+    Texts without words have no keys.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,38 +121,58 @@ def band_keys(docs: DataFrame, rarity) -> DataFrame:
                 shingles, repeats = _shingles(data, bounds)
                 text = (shingles >> np.uint64(HASH_BITS)).astype(np.int64)
                 starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])[:len(text)])
-                keys = np.zeros((len(starts), 2 * BANDS), np.uint64)
+                keys = np.zeros((len(starts), BANDS), np.uint64)
+                rows = len(bounds) - 1
+                weight = np.zeros(rows, np.float32)
                 if len(starts):
                     plain = shingles & np.uint64((1 << HASH_BITS) - 1)
-                    for i, values in enumerate(sampler(mixed(plain), _weights(shingles, repeats, rarity.value), starts)):
+                    weights = _weights(shingles, repeats, rarity.value)
+                    weight[text[starts]] = np.add.reduceat(weights, starts) / np.diff(np.append(starts, len(text)))
+                    for i, values in enumerate(sampler(mixed(plain), weights, starts)):
                         band = i // BAND_SAMPLES
                         keys[:, band] = mixed(keys[:, band] + values + np.uint64(band))
-                    for band in range(BANDS):
-                        keys[:, BANDS + band] = mixed(keys[:, band] + np.uint64(3) * keys[:, (band + 1) % BANDS])
-                rows = len(bounds) - 1
                 filled = np.zeros(rows, np.int32)
-                filled[text[starts]] = 2 * BANDS
+                filled[text[starts]] = BANDS
                 yield pa.record_batch(
-                    [batch.column("text_key").slice(row, rows), batch.column("row").slice(row, rows),
+                    [batch.column("text_key").slice(row, rows), batch.column("row").slice(row, rows), pa.array(weight),
                      pa.ListArray.from_arrays(np.append(0, np.cumsum(filled)).astype(np.int32), keys.view(np.int64).ravel())],
-                    ["text_key", "row", "keys"])
+                    ["text_key", "row", "weight", "keys"])
+
+    return docs.select("text_key", "row", "text").mapInArrow(sign, "text_key long, row long, weight float, keys array<long>")
+
 
-    return docs.select("text_key", "row", "text").mapInArrow(sign, "text_key long, row long, keys array<long>")
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """(text_key, row, typical, keys) of the texts that share a band with others, with the keys of those bands.
 
+    ``texts`` has a row for each distinct text.  The original of edited copies is the most
+    ``typical`` of them: it shares its bands with most others and has no rare shingles of its own.
+    """
+    members = texts.select("text_key", "row", "weight", F.explode("keys").alias("key"))
+    crowded = members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return members.join(crowded, "key").groupBy("text_key", "row").agg(
+        F.struct(F.sum("members").alias("met"), (-F.min("weight")).alias("common")).alias("typical"),
+        F.collect_list("key").alias("keys"))
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """(text_key, row, pivot, pivot_row): each text with the pivots of its keys; ``texts`` has a row for each distinct text."""
-    members = texts.select("text_key", "row", F.explode("keys").alias("key"))
-    pivots = (members.groupBy("key").agg(F.min(F.struct("text_key", "row")).alias("pivot"), F.max("text_key").alias("last"))
-              .where("pivot.text_key < last").select("key", "pivot"))
-    return (members.join(pivots, "key").where("text_key != pivot.text_key")
-            .select("text_key", "row", F.col("pivot.text_key").alias("pivot"), F.col("pivot.row").alias("pivot_row")).distinct())
 
+def next_pivots(members: DataFrame, most: int) -> DataFrame:
+    """(key, pivot, pivot_root, pivot_known): the most typical ``members`` of each band outside its largest class.
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity, least: float = SIMILARITY) -> DataFrame:
-    """The pairs (text_key, pivot) whose texts have a weighted Jaccard similarity of at least ``least``."""
-    ends = pairs.select("text_key", "row").union(pairs.select("pivot", "pivot_row")).distinct()
-    texts = materialize(docs.join(ends.hint("shuffle_hash"), ["text_key", "row"]).select("text_key", "text"), "candidate-texts")
+    A band with up to ``most`` members outside puts all of them forward, others about
+    ``most`` of them; one whose members are all in one class, none.
+    """
+    classes = members.groupBy("key", "root").agg(F.count("*").alias("size"), F.max("typical").alias("best"))
+    bands = classes.groupBy("key").agg(
+        F.max(F.struct("size", -F.col("best.met"), -F.col("best.common"), "root")).alias("largest"), F.sum("size").alias("all"))
+    outside = members.join(bands.where("all > largest.size"), "key").where("root != largest.root")
+    part = F.when(F.col("all") - F.col("largest.size") <= most, F.col("text_key")).otherwise(F.pmod("text_key", F.lit(most)))
+    return (outside.groupBy("key", part.alias("part")).agg(F.max(F.struct("typical", "text_key")).alias("pivot"))
+            .select("key", F.col("pivot.text_key").alias("text_key"))
+            .join(members.select("key", "text_key", "root", "known"), ["key", "text_key"])
+            .toDF("key", "pivot", "pivot_root", "pivot_known"))
+
+
+def similarities(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """(text_key, pivot, similarity): the weighted Jaccard similarity of the ``texts`` (text_key, text) of each pair."""
     both = (pairs.select("text_key", "pivot")
             .join(texts.select(F.col("text_key").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
             .join(texts, "text_key").select("text_key", "pivot", "text", "pivot_text"))
@@ -170,10 +191,19 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity, least: float = SIMI
             shared, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
             per_row = lambda keys, weight: np.bincount((keys >> np.uint64(HASH_BITS)).astype(np.int64), weight, batch.num_rows)
             common = per_row(shared, np.minimum(a_weight[in_a], b_weight[in_b]))
-            near = common >= least * (per_row(a, a_weight) + per_row(b, b_weight) - common)
-            yield batch.select(["text_key", "pivot"]).filter(pa.array(near))
+            similarity = common / (per_row(a, a_weight) + per_row(b, b_weight) - common)
+            yield batch.select(["text_key", "pivot"]).append_column("similarity", pa.array(similarity))
 
-    return both.mapInArrow(verify, "text_key long, pivot long").distinct()
+    return both.mapInArrow(verify, "text_key long, pivot long, similarity double")
+
+
+def too_far_apart(a: Column, b: Column, least: float = SIMILARITY) -> Column:
+    """Whether two texts cannot be similar, from maps of other texts to their similarity with each.
+
+    One minus the similarity is a metric: texts whose distances to a third differ by more
+    than a link may measure are further apart than that themselves.
+    """
+    return F.coalesce(F.exists(F.map_keys(a), lambda third: F.abs(a[third] - b[third]) > 1 - least + 1e-6), F.lit(False))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -197,6 +227,47 @@ def connected_components(links: DataFrame) -> DataFrame:
         sign = now
 
 
+def similar_classes(shared: DataFrame, docs: DataFrame, rarity) -> DataFrame:
+    """(node, root): the classes that comparing all pairs of texts with a common band would give, for texts not alone in theirs.
+
+    A pivot is compared with all members of its band that are not in its class yet, and
+    has then done its part there.  A band is finished when the members left are in one
+    class.  Every round allows more pivots, so rounds grow with the logarithm of a band.
+    """
+    texts = materialize(docs.join(shared.select("text_key", "row").hint("shuffle_hash"), ["text_key", "row"])
+                        .select("text_key", "text"), "candidate-texts")
+    left = shared.select("text_key", "typical", F.explode("keys").alias("key"), F.lit(None).cast("map<long,double>").alias("known"))
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    most, compared = 1, None
+    while True:
+        members = materialize(left.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+                              .withColumn("root", F.coalesce("root", "text_key")), "band-members")
+        pivots = materialize(next_pivots(members, most), "pivots")
+        if pivots.isEmpty():
+            return roots
+        pairs = (members.join(pivots, "key").where((F.col("root") != F.col("pivot_root")) & ~too_far_apart(F.col("known"), F.col("pivot_known")))
+                 .select(F.greatest("text_key", "pivot").alias("text_key"), F.least("text_key", "pivot").alias("pivot")).distinct())
+        if compared is not None:
+            pairs = pairs.join(compared, ["text_key", "pivot"], "left_anti")
+        found = materialize(similarities(materialize(pairs, "candidate-pairs"), texts, rarity), "similarities")
+        links = found.where(F.col("similarity") >= SIMILARITY).select("text_key", "pivot")
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots).toDF("a", "b"))
+        used = pivots.select("key", F.col("pivot").alias("text_key"))
+        left = (members.drop("root").join(pivots.select("key").distinct(), "key", "left_semi")
+                .join(used, ["key", "text_key"], "left_anti"))
+        if compared is None:
+            # Each text remembers how similar it is to the first pivots of its bands.
+            ends = found.union(found.select("pivot", "text_key", "similarity")).toDF("text_key", "third", "similarity")
+            first = members.join(pivots.select("key", F.col("pivot").alias("third")), "key").select("text_key", "third").distinct()
+            similarity = F.when(F.col("text_key") == F.col("third"), 1.0).otherwise(F.col("similarity"))
+            known = (first.join(ends, ["text_key", "third"], "left").groupBy("text_key")
+                     .agg(F.collect_list(F.struct("third", similarity.alias("similarity"))).alias("known")))
+            left = left.drop("known").join(known.withColumn("known", F.map_from_entries("known")), "text_key", "left")
+        compared = found.select("text_key", "pivot") if compared is None else compared.union(found.select("text_key", "pivot"))
+        most *= 8
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, row_key, class_id, kept) for every row of ``docs``.
 
@@ -209,10 +280,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).select(
         "doc_id", "text", _text_key().alias("text_key"), F.xxhash64("doc_id").alias("row"), row_key().alias("row_key"))
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(rows))
-    signed = band_keys(rows, rarity).groupBy("text_key").agg(F.min(F.struct("row", "keys")).alias("one"))
-    pairs = materialize(candidate_pairs(materialize(signed.select("text_key", "one.*"), "band-keys")), "candidate-pairs")
-    links = similar_pairs(pairs, rows, rarity).select(F.col("text_key").alias("a"), F.col("pivot").alias("b"))
-    roots = connected_components(links).withColumnRenamed("node", "text_key")
+    signed = band_keys(rows, rarity).groupBy("text_key").agg(F.min(F.struct("row", "weight", "keys")).alias("one"))
+    shared = materialize(shared_bands(materialize(signed.select("text_key", "one.*"), "band-keys")), "shared-bands")
+    roots = similar_classes(shared, rows, rarity).withColumnRenamed("node", "text_key")
 
     placed = (rows.select("doc_id", "row_key", "text_key").join(roots, "text_key", "left")
               .withColumn("root", F.coalesce("root", "text_key")))
