@@ -82,3 +82,17 @@ def test_passages_equal_a_word_by_word_search(spark, benchmark_rows):
         [(i, *expected(t)) for i, t in texts], key=key)
     nothing = decontaminate.find_passages(documents(spark, texts), benchmark.limit(0))
     assert nothing.where("n_hit > 0").count() == 0 and nothing.count() == len(texts)
+
+
+def test_passages_with_changed_and_inserted_words_are_near_matches(spark):
+    item = [f"w{i}" for i in range(40)]
+    changed = [w if i % 10 != 5 else f"other{i}" for i, w in enumerate(item)]
+    inserted = [x for i, w in enumerate(item) for x in ([w, "more"] if i % 12 == 6 else [w])]
+    half = [w if i % 2 else f"other{i}" for i, w in enumerate(item)]
+    texts = [(1, " ".join(["start"] * 7 + changed)), (2, " ".join(inserted)), (3, " ".join(half)), (4, " ".join(item)),
+             (5, " ".join(reversed(item)))]
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r for r in decontaminate.find_passages(documents(spark, texts), benchmark).collect()}
+    assert {i: r.n_hit for i, r in got.items()} == {1: 0, 2: 0, 3: 0, 4: 40, 5: 0}
+    assert {i: [tuple(m) for m in r.near] for i, r in got.items()} == {
+        1: [("9", 8, 47)], 2: [("9", 1, 43)], 3: [], 4: [("9", 1, 40)], 5: []}

@@ -7,6 +7,10 @@ postings, shifted by its offset, give alignments of an item with a document.  Th
 postings of the item's other words, shifted likewise, are intersected with them, and
 unbroken runs of 13 matches are exact occurrences.
 
+Proximity matches are windows of which up to a quarter of the words are changed or
+missing and the others are displaced by up to three places against each other.  Any five
+words of such a window include two that are met, so the five rarest find it.
+
 Everything runs on built-in Spark functions.
 """
 
@@ -22,6 +26,8 @@ from tideline.llm.common import row_key, text_of
 from tideline.session import materialize
 
 WINDOW = 13
+#: Places by which the words of a proximity match may be displaced against each other.
+SPAN = 3
 #: Runs of characters between words: ASCII other than digits and small letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -70,13 +76,57 @@ def rarest_terms(items: DataFrame, postings: DataFrame, window: int = WINDOW) ->
             .select("item", F.col("rarest.term").alias("term"), F.col("rarest.place").alias("offset")).distinct())
 
 
+def near_passages(items: DataFrame, postings: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc, near): the proximity matches of each document that has any, as (item_id, first, last) with places of words.
+
+    A match is a window of ``window`` consecutive words of an item, or all words of a
+    shorter one, of which at least three quarters stand in the document, all displaced
+    alike within ``SPAN`` places.  Overlapping matches of an item are one.  Exact
+    occurrences are among them, except of items with fewer than four words.
+    """
+    missing = F.floor(F.least("item_words", F.lit(window)) / 4).cast("int")
+    items = items.where("item_words >= 4")
+    counts = postings.groupBy("term").agg(F.count("*").alias("postings"))
+    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
+    seeds = (items.join(counts, "term", "left").fillna(0, ["postings"])
+             .withColumn("words", F.collect_list(F.struct("postings", "place", "term")).over(ahead))
+             .where(F.col("place") <= F.greatest(F.lit(1), F.col("item_words") - window + 1))
+             .select("item", F.explode(F.slice(F.sort_array("words"), F.lit(1), missing + 2)).alias("word"))
+             .where("word.postings > 0").select("item", F.col("word.term").alias("term"), F.col("word.place").alias("offset")).distinct())
+
+    # A zone takes in two spans' worth of shifts and overlaps the next by half, so that every span lies in one.
+    width = SPAN + 1
+    zone = F.floor((F.col("place") - F.col("offset")) / width).cast("int")
+    zones = (postings.join(seeds, "term").select("doc", "item", "offset", F.explode(F.array(zone - 1, zone)).alias("zone"))
+             .groupBy("doc", "item", "zone").agg(F.min("offset").alias("least"), F.max("offset").alias("most"))
+             .where("least < most").select("doc", "item", "zone"))
+    wanted = zones.join(items.withColumnRenamed("place", "offset"), "item")
+    shift = F.col("place") - F.col("offset")
+    start = F.col("zone") * width
+    met = (postings.join(wanted.hint("shuffle_hash"), ["doc", "term"]).where(shift.between(start, start + 2 * width - 1))
+           .withColumn("span", F.explode(F.sequence(F.greatest(start, shift - SPAN), F.least(start + SPAN, shift))))
+           .groupBy("doc", "item", "item_id", "item_words", "span", "offset")
+           .agg(F.min("place").alias("first"), F.max("place").alias("last")))
+    inside = Window.partitionBy("doc", "item", "item_id", "item_words", "span").orderBy("offset").rangeBetween(0, window - 1)
+    matches = (met.select("doc", "item_id", F.count("*").over(inside).alias("words"), F.min("first").over(inside).alias("first"),
+                          F.max("last").over(inside).alias("last"), (F.least("item_words", F.lit(window)) - missing).alias("least"))
+               .where("words >= least").select("doc", "item_id", "first", "last").distinct())
+
+    before = Window.partitionBy("doc", "item_id").orderBy("first", "last")
+    opens = F.col("first") > F.coalesce(F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (matches.withColumn("opens", opens.cast("int")).withColumn("match", F.sum("opens").over(before))
+            .groupBy("doc", "item_id", "match").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("item_id", "first", "last"))).alias("near")))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """Per document row: doc_id, doc (its row key), n_words, n_hit and item_ids.
+    """Per document row: doc_id, doc (its row key), n_words, n_hit, item_ids and near.
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window, which is
     ``window`` consecutive words of an item or all words of a shorter one.  ``item_ids``
-    are the items with occurring windows, sorted as strings.  Documents without words
+    are the items with occurring windows, sorted as strings.  ``near`` lists the proximity
+    matches (see ``near_passages``), which do not count as hits.  Documents without words
     (null and empty texts too) have no hits; repeated rows each get the same result; an
     empty benchmark hits nothing.  Only the id and text columns are read.
     """
@@ -105,9 +155,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
                                   F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     lengths = index.where(F.col("term") == closing).select(
         "doc_id", "doc", (F.col("place") - 1).cast("long").alias("n_words"))
-    return lengths.join(hits, "doc", "left").select(
+    near = near_passages(items, postings, window)
+    return lengths.join(hits, "doc", "left").join(near, "doc", "left").select(
         "doc_id", "doc", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.coalesce("near", F.array().cast("array<struct<item_id:string,first:int,last:int>>")).alias("near"))
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -24,9 +24,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, and whether it should leave the training set."""
     found = decontaminate.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    near = F.array_join(F.transform("near", lambda m: F.concat_ws(":", m["item_id"], m["first"], m["last"])), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-                        decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+                        decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+                        F.size("near").cast("long").alias("n_near"), near.alias("near"))
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
