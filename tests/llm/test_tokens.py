@@ -1,14 +1,16 @@
 """Token counts, encoding, decoding and token files against the tokenizers library."""
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 from rows import documents, odd_texts
 from tokenizers import Tokenizer
 
-from tideline.llm import bpe_automaton, token_counts, token_files
+from tideline.llm import bpe_automaton, piece_prefixes, token_counts, token_files
 from tideline.llm.common import tokenizer_json
 
 MORE = [(30, "a   b \n c\t\n\nd  "), (31, "x<|endoftext|> y<|endoftext|>"), (32, "it's 'LL we'd don't"), (33, "a" * 500),
@@ -61,3 +63,29 @@ def test_any_token_is_read_directly(size):
     codes = token_files.DirectCodes.of(ids)
     assert [codes[i] for i in range(0, size, 7)] == ids[::7].tolist()
     assert (codes.read(size // 3, size) == ids[size // 3:]).all()
+
+
+def test_prefix_table_encodes_and_decodes_as_the_library(spark):
+    model = piece_prefixes.model_bytes("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    encode = lambda text: library.encode(text or "", add_bos=True, add_eos=True)
+    texts = odd_texts() + MORE + [(36, "▁x ▁"), (37, "<s> <0x0A> </s>")] + [(100 + n, " " * n + "the" * (n % 2)) for n in range(40)]
+    got = piece_prefixes.encode_documents(documents(spark, texts), model).collect()
+    assert ordered((r.doc_id, list(r.ids)) for r in got) == ordered((i, encode(t)) for i, t in texts)
+    assert piece_prefixes.round_trip(documents(spark, []), model).count() == 0
+
+    coder, r = piece_prefixes.encoder(model), random.Random(1)
+    for _ in range(3000):
+        text = "".join(r.choice([*"aatthheerriinn  .é▁日", "\n", "the", chr(r.randrange(1, 0xD7FF))]) for _ in range(r.randint(1, 25)))
+        ids = np.frombuffer(coder.encode(text), "<u4")
+        assert ids.tolist() == encode(text) and coder.decode(ids) == library.decode(ids.tolist())
+        other = [r.randrange(1, 32_000) if r.random() < 0.4 else r.randrange(3, 259) for _ in range(8)]
+        assert coder.decode(np.array(other)) == library.decode(other)
+
+
+def test_long_texts_are_encoded_in_slices(monkeypatch):
+    coder = piece_prefixes.encoder(piece_prefixes.model_bytes("piece_bpe_32k.model"))
+    text = " one  two three\n four " * 50
+    whole = coder.encode(text)
+    monkeypatch.setattr(piece_prefixes, "SLICE_CHARS", 7)
+    assert coder.encode(text) == whole

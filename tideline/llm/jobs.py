@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import (bpe_automaton, decontaminate, near_dup, quality_rules, secrets, token_counts, token_files,
-                          toxicity)
+from tideline.llm import (bpe_automaton, decontaminate, filter_audit, near_dup, piece_prefixes, quality_rules, secrets,
+                          token_counts, token_files, toxicity, vector_codes)
 from tideline.llm.common import read_table, tokenizer_json
 from tideline.llm.labelled import held_out
 from tideline.session import materialize
@@ -67,3 +67,19 @@ def toxicity_scores(spark: SparkSession, folder: str, toxic: float = 0.7) -> Dat
     model = toxicity.fit_on(docs, read_table(spark, folder, "labels"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxic).cast("int").alias("predicted"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into SentencePiece ids, decode it again, and give digests of both."""
+    return piece_prefixes.round_trip(read_table(spark, folder, "documents"), piece_prefixes.model_bytes("piece_bpe_32k.model"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each language, in every order of applying them."""
+    cells = filter_audit.filter_cells(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.filter_interactions(cells)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight bytes for every embedding, with its error and that of its label."""
+    return vector_codes.vector_codes(read_table(spark, folder, "embeddings"))
