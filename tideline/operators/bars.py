@@ -65,10 +65,10 @@ def clean_normalized(df: DataFrame) -> DataFrame:
                     & (F.col("open") > 0) & (F.col("close") > 0))
 
 
-def normalize_raw(raw: DataFrame) -> DataFrame:
-    """Raw deliveries with NaN prices as NULL and the delivery order attached."""
+def normalize_raw(raw: DataFrame, *more: str) -> DataFrame:
+    """Raw deliveries with NaN prices as NULL and the delivery order attached, and the columns ``more``."""
     return raw.select(
-        "symbol", "bar_date", "fetch_id", "fetched_at",
+        "symbol", "bar_date", "fetch_id", "fetched_at", *more,
         *[nan_to_null(c).alias(c) for c in PRICE_COLS], "volume",
         delivery_order().alias("_order"),
     )
