@@ -58,6 +58,7 @@ CASES = {
     "sort_results": (sj.sort_results, sq.SORT_RESULTS_SQL, ["position"]),
     "page_results": (sj.page_results, sq.PAGE_RESULTS_SQL, ["position"]),
     "panel_series": (sj.panel_series, sq.PANEL_SERIES_SQL, ["symbol", "date", "panel", "series"]),
+    "equal_stake_portfolio": (sj.equal_stake_portfolio, sq.EQUAL_STAKE_PORTFOLIO_SQL, ["date"]),
     "strategy_leaderboard": (sj.strategy_leaderboard, sq.STRATEGY_LEADERBOARD_SQL, ["rank"]),
     "default_backtest": (sj.default_backtest, sq.DEFAULT_BACKTEST_SQL, ["date"]),
     "export_results_csv": (sj.export_results_csv, sq.EXPORT_RESULTS_CSV_SQL, ["symbol", "date"]),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import utc_month
+from tideline.operators.bars import normalize_raw
 
 
 def delivery_check(fetch_log: DataFrame, raw: DataFrame) -> DataFrame:
@@ -65,3 +66,26 @@ def late_deliveries(raw: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
             .where(F.col("delay_hours") > max_delay_hours)
             .select("fetch_id", "symbol", "fetched_at", "first_landed_at", "last_landed_at",
                     "delay_hours", "rows"))
+
+
+def revision_rate(fetch_log: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per feed and month: delivered bars, and how many revise what an earlier delivery said.
+
+    A bar revises if its open or close differs from the latest one delivered before, from any
+    feed; missing prices neither revise nor count as delivered prices.  Deliveries are taken in
+    the order of their downloads, whenever they landed.  Repeated rows follow their original in
+    that order and are left out there.  Counts are added up per download before the log
+    is joined, so each side has one row a download.
+    """
+    order = Window.partitionBy("symbol", "bar_date").orderBy("_order")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = normalize_raw(raw).select("symbol", "bar_date", "fetch_id", utc_month("fetched_at").alias("month"), "open", "close", "_order",
+                                     F.lag("_order").over(order).alias("_previous"))
+    revises = lambda price: F.coalesce(F.col(price) != F.last(price, ignorenulls=True).over(before), F.lit(False))
+    bars = (rows.withColumn("_revises", revises("open") | revises("close"))
+            .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("_order"))))
+    per_fetch = bars.groupBy("fetch_id", "month").agg(
+        F.count(F.lit(1)).alias("bars"), F.count("_previous").alias("redelivered"), F.count_if("_revises").alias("revising"))
+    totals = per_fetch.join(fetch_log.select("fetch_id", "feed"), "fetch_id", "left").groupBy("feed", "month").agg(
+        *[F.sum(c).alias(c) for c in ("bars", "redelivered", "revising")])
+    return totals.withColumn("revision_rate", F.col("revising") / F.col("bars"))

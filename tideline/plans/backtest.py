@@ -29,12 +29,13 @@ def evaluate(rows: DataFrame, key: Sequence[str], price: str = "close") -> DataF
     ``rows`` needs ``date``, ``close``, ``price``, ``sma``, ``macd``, ``macd_ema`` and
     ``capital``.  Fills, valuation and buy-and-hold always use ``close``.
     """
-    df = sig.add_sides(rows, price=price)
-    df = sig.add_position_flags(df, key)
-    df = led.settle(df, key)
-    df = sig.add_labels(df)
-    df = led.add_trades(df)
-    return ret.add_daily_returns(df)
+    df = sig.add_labels(account_rows(rows, key, price))
+    return ret.add_daily_returns(led.add_trades(df))
+
+
+def account_rows(rows: DataFrame, key: Sequence[str], price: str = "close") -> DataFrame:
+    """The settled account of ``evaluate``'s rows, each with the values of the row before."""
+    return led.settle(sig.add_position_flags(sig.add_sides(rows, price=price), key), key)
 
 
 @dataclass(frozen=True)

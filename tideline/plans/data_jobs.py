@@ -82,6 +82,11 @@ def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.late_deliveries(read_fetched_bars(spark, root))
 
 
+def delivery_revision_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and month: the share of delivered bars that revise an earlier delivery."""
+    return deliveries.revision_rate(read_fetch_log(spark, root), read_fetched_bars(spark, root))
+
+
 def current_instruments(spark: SparkSession, root: str) -> DataFrame:
     """One current instrument row per symbol, names tidied, with its version count."""
     return instruments.current_instruments(read_instruments(spark, root))

@@ -134,3 +134,25 @@ WINDOW w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CU
        w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
        w100 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 99 PRECEDING AND CURRENT ROW),
        w200 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)"""
+
+DELIVERY_REVISION_RATE_SQL = """
+WITH delivered AS (
+  SELECT DISTINCT fetch_id, symbol, bar_date, fetched_at,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+  FROM fetched_bars
+),
+compared AS (
+  SELECT d.fetch_id, d.fetched_at, d.open, d.close,
+         (SELECT count(*) FROM delivered e WHERE e.symbol = d.symbol AND e.bar_date = d.bar_date
+            AND (e.fetched_at, e.fetch_id) < (d.fetched_at, d.fetch_id)) AS earlier,
+         (SELECT arg_max(e.open, (e.fetched_at, e.fetch_id)) FROM delivered e WHERE e.symbol = d.symbol AND e.bar_date = d.bar_date
+            AND e.open IS NOT NULL AND (e.fetched_at, e.fetch_id) < (d.fetched_at, d.fetch_id)) AS known_open,
+         (SELECT arg_max(e.close, (e.fetched_at, e.fetch_id)) FROM delivered e WHERE e.symbol = d.symbol AND e.bar_date = d.bar_date
+            AND e.close IS NOT NULL AND (e.fetched_at, e.fetch_id) < (d.fetched_at, d.fetch_id)) AS known_close
+  FROM delivered d
+)
+SELECT feed, CAST(date_trunc('month', fetched_at) AS DATE) AS month, count(*) AS bars, count_if(earlier > 0) AS redelivered,
+       count_if(coalesce(open <> known_open, false) OR coalesce(close <> known_close, false)) AS revising,
+       count_if(coalesce(open <> known_open, false) OR coalesce(close <> known_close, false)) / count(*) AS revision_rate
+FROM compared LEFT JOIN (SELECT fetch_id, feed FROM fetch_log) USING (fetch_id)
+GROUP BY feed, month"""

@@ -74,6 +74,11 @@ def distinct_run_parameters(spark: SparkSession, root: str) -> DataFrame:
     return rq.distinct_parameters(runs_table(spark, root))
 
 
+def sweep_request_cache_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many runs a cache of computed parameter sets would have answered, and its size."""
+    return rq.cache_hits(runs_table(spark, root))
+
+
 def ticker_demand(spark: SparkSession, root: str) -> DataFrame:
     """Monthly requests and distinct sessions per normalized ticker."""
     return rq.ticker_demand(read_run_requests(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import settings
+from tideline.operators import costs
 from tideline.operators import indicators as ind
 from tideline.operators import ledger as led
 from tideline.operators import results as res
@@ -20,6 +21,7 @@ from tideline.operators import returns as ret
 from tideline.operators import signals as sig
 from tideline.operators import stats as st
 from tideline.operators.instruments import current_instruments
+from tideline.operators.portfolio import equal_stakes
 from tideline.plans import backtest as bt
 from tideline.plans.data_jobs import load_clean_bars
 from tideline.session import materialize, run_dir
@@ -369,6 +371,17 @@ def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
     return st.drawdowns(daily_returns(spark, root))
 
 
+def trading_cost_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each symbol's strategy return at several levels of trading costs."""
+    rows = sig.add_sides(bt.signal_rows(load_clean_bars(spark, root)))
+    return costs.cost_sweep(sig.add_position_flags(rows, KEY), KEY)
+
+
+def equal_stake_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Daily value of an equal stake in every symbol's strategy, beside holding all symbols."""
+    return equal_stakes(bt.account_rows(bt.signal_rows(load_clean_bars(spark, root)), KEY))
+
+
 #: A long-horizon setting on opening prices, beside the standard run.
 LONG_RUN = bt.StandardRun(sma_window=200, start=dt.date(2005, 1, 1), end=dt.date(2024, 12, 31), capital=25_000.0, price="open")
 

@@ -353,3 +353,15 @@ SELECT symbol, CAST(year(date) AS VARCHAR) AS year, count(*) AS rows,
        count_if(exposure = 'short') / count(*) AS short_share,
        count_if(exposure = 'cash') / count(*) AS cash_share
 FROM k GROUP BY symbol, year(date)"""
+
+# Every symbol beside every date, each account at its latest value.
+EQUAL_STAKE_PORTFOLIO_SQL = _WITH + """,
+days AS (SELECT date, count(*) AS active_symbols FROM dd GROUP BY date),
+latest AS (
+  SELECT days.date, days.active_symbols,
+         last_value(dd.strategy_value IGNORE NULLS) OVER w AS strategy, last_value(dd.hold_value IGNORE NULLS) OVER w AS hold
+  FROM days CROSS JOIN (SELECT DISTINCT symbol FROM dd) s LEFT JOIN dd ON dd.symbol = s.symbol AND dd.date = days.date
+  WINDOW w AS (PARTITION BY s.symbol ORDER BY days.date)
+)
+SELECT date, active_symbols, avg(coalesce(strategy, 100000.0)) AS strategy_value, avg(coalesce(hold, 100000.0)) AS hold_value
+FROM latest GROUP BY date, active_symbols"""
