@@ -36,10 +36,6 @@ def sma_column(price: str, n: int, key: Sequence[str] = ("symbol",)) -> Column:
     return F.when(F.count(price).over(frame) == n, F.avg(price).over(frame))
 
 
-def prefix_sum_column(price: str | Column, key: Sequence[str] = ("symbol",)) -> Column:
-    """Running total of ``price``; moving sums of any length are differences of it."""
-    return F.sum(price).over(series_window(key).rowsBetween(Window.unboundedPreceding, 0))
-
 
 def ema_values(x: np.ndarray, span: int) -> np.ndarray:
     """``e(1) = x(1)``, ``e(t) = e(t-1) + alpha * (x(t) - e(t-1))``, ``alpha = 2 / (span + 1)``."""

@@ -97,8 +97,8 @@ def double_submissions(spark: SparkSession, root: str) -> DataFrame:
 # --- the request sweep -----------------------------------------------------------------------
 
 def parameter_key() -> Column:
-    """Exact text encoding of a run's parameters; equal parameters give equal keys."""
-    return F.to_json(F.struct(*[F.col(c) for c in rq.PARAM_COLS]))
+    """Digest of a run's parameters, which every row of the run carries; equal parameters give equal keys."""
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in rq.PARAM_COLS])))
 
 
 def grouped_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
