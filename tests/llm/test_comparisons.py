@@ -25,6 +25,15 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_dup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_repeated_rows_stand_for_one_text(spark):
+    base = words(63, 200)
+    near = base + " more"
+    for texts in ([(1, base), (1, base), (2, near)], [(1, base)] * 300 + [(None, near)] * 300 + [(3, near)]):
+        got = near_dup.near_duplicates(documents(spark, texts)).collect()
+        assert len(got) == len(texts) and {r.class_id for r in got} == {1}
+        assert near_dup.without_near_duplicates(documents(spark, texts)).count() == 1
+
+
 def test_copies_edited_apart_share_the_class_of_their_original(spark):
     # Copies made up for the test: each is like the original by about 0.85, but less than 0.8 like other copies.
     original = words(70, 300).split()

@@ -234,8 +234,9 @@ def similar_classes(shared: DataFrame, docs: DataFrame, rarity) -> DataFrame:
     has then done its part there.  A band is finished when the members left are in one
     class.  Every round allows more pivots, so rounds grow with the logarithm of a band.
     """
+    # Rows that repeat both id and text come together in this join, and one of them stands for the text.
     texts = materialize(docs.join(shared.select("text_key", "row").hint("shuffle_hash"), ["text_key", "row"])
-                        .select("text_key", "text"), "candidate-texts")
+                        .select("text_key", "row", "text").dropDuplicates(["text_key", "row"]).select("text_key", "text"), "candidate-texts")
     left = shared.select("text_key", "typical", F.explode("keys").alias("key"), F.lit(None).cast("map<long,double>").alias("known"))
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
     most, compared = 1, None
