@@ -27,6 +27,8 @@ CASES = {
     "fetch_failure_summary": (dj.fetch_failure_summary, dq.FETCH_FAILURE_SUMMARY_SQL, ["symbol", "feed", "month"]),
     "late_deliveries": (dj.late_deliveries, dq.LATE_DELIVERIES_SQL, ["fetch_id"]),
     "current_instruments": (dj.current_instruments, dq.CURRENT_INSTRUMENTS_SQL, ["symbol"]),
+    "delivery_revision_rate": (dj.delivery_revision_rate, dq.DELIVERY_REVISION_RATE_SQL, ["feed", "month"]),
+    "redownload_plan": (dj.redownload_plan, dq.REDOWNLOAD_PLAN_SQL, ["symbol", "first_day"]),
     "sma_series": (sj.sma_series, dq.SMA_SERIES_SQL, ["symbol", "date"]),
     "sma_multi_window": (sj.sma_multi_window, dq.SMA_MULTI_WINDOW_SQL, ["symbol", "date"]),
     "ema_series": (sj.ema_series, sq.EMA_SERIES_SQL, ["symbol", "date"]),
@@ -59,6 +61,7 @@ CASES = {
     "page_results": (sj.page_results, sq.PAGE_RESULTS_SQL, ["position"]),
     "panel_series": (sj.panel_series, sq.PANEL_SERIES_SQL, ["symbol", "date", "panel", "series"]),
     "equal_stake_portfolio": (sj.equal_stake_portfolio, sq.EQUAL_STAKE_PORTFOLIO_SQL, ["date"]),
+    "winner_persistence": (sj.winner_persistence, sq.WINNER_PERSISTENCE_SQL, ["year", "fifth"]),
     "strategy_leaderboard": (sj.strategy_leaderboard, sq.STRATEGY_LEADERBOARD_SQL, ["rank"]),
     "default_backtest": (sj.default_backtest, sq.DEFAULT_BACKTEST_SQL, ["date"]),
     "export_results_csv": (sj.export_results_csv, sq.EXPORT_RESULTS_CSV_SQL, ["symbol", "date"]),

@@ -68,3 +68,19 @@ def annual_returns(daily: DataFrame, key: Sequence[str]) -> DataFrame:
         (F.exp(F.when(own, F.coalesce(F.col("_h"), F.lit(0.0))).otherwise(0.0)) - 1).alias("hold_return"),
     )
 
+def winner_persistence(annual: DataFrame, groups: int = 5) -> DataFrame:
+    """Whether a year's best symbols stay the best: symbols grouped by last year's return, and how they did this year.
+
+    ``annual`` has one row per symbol and year.  Group 1 (of ``groups``, as equal in size as ranks allow) holds
+    last year's best.  Returns are compared after rounding to 9 decimals, ties by symbol.
+    Ranks count within a year, so a task orders one return per symbol.
+    """
+    before = annual.select("symbol", F.lpad((F.col("year").cast("int") + 1).cast("string"), 4, "0").alias("year"),
+                           F.col("strategy_return").alias("past"))
+    both = annual.join(before, ["symbol", "year"])
+    year = Window.partitionBy("year")
+    rank = F.row_number().over(year.orderBy(F.round("past", 9).desc(), "symbol"))
+    group = F.floor(groups * (rank - 1) / F.count(F.lit(1)).over(year)) + 1
+    return both.withColumn("fifth", group.cast("int")).groupBy("year", "fifth").agg(
+        F.count(F.lit(1)).alias("symbols"), F.avg("past").alias("past_return"),
+        F.avg("strategy_return").alias("next_return"), F.avg("hold_return").alias("next_hold_return"))

@@ -13,12 +13,17 @@ Tables are replaced bucket by bucket without touching files in place: new
 buckets are written beside the old ones, and a numbered commit then names the
 folder that holds each bucket.  Spark marks a commit as complete when all of it
 is stored, so a job that stops at any point leaves the last complete commit.
+
+Every commit is a version that stays readable until it is expired.  Expiring removes the
+commit first and then the buckets that no other version names.  A stop in between leaves
+buckets without a version, which the next call removes.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,42 +65,73 @@ class BucketedTable:
     path: str
     buckets: int = 64
 
+    #: Folders of buckets that this object wrote and may remove again.
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
+    _committed: set[int] = field(default_factory=set, init=False, repr=False)
+
+    def _file_system(self, path: str):
+        """Hadoop's path and file system of a folder of this table."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return place, place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Numbers of the complete commits, oldest first."""
+        folder, fs = self._file_system(f"{self.path}/commits")
+        if not fs.exists(folder):
+            return []
+        found = [f.getPath() for f in fs.listStatus(folder)]
+        return sorted(int(p.getName()) for p in found if fs.exists(self._file_system(f"{self.path}/commits/{p.getName()}/_SUCCESS")[0]))
+
     def _last_commit(self) -> int:
         """Number of the last complete commit, 0 if there is none."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return 0
-        numbers = [int(f.getPath().getName()) for f in fs.listStatus(folder)]
-        done = [n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{n}/_SUCCESS"))]
-        return max(done, default=0)
-
-    def _folders(self) -> dict[int, str]:
-        """The folder of every bucket that has rows."""
-        last = self._last_commit()
-        if not last:
+        return max(self.versions(), default=0)
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """The folder of every bucket that has rows, in the last or the given version."""
+        version = version or self._last_commit()
+        if not version:
             return {}
-        return {r.bucket: r.folder for r in self.spark.read.parquet(f"{self.path}/commits/{last}").collect()}
+        return {r.bucket: r.folder for r in self.spark.read.parquet(f"{self.path}/commits/{version}").collect()}
 
     def exists(self) -> bool:
         return self._last_commit() > 0
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """The table, or the given buckets of it; None if they hold no rows."""
-        folders = [f for b, f in self._folders().items() if buckets is None or b in buckets]
+    def read(self, buckets: Collection[int] | None = None, version: int | None = None) -> DataFrame | None:
+        """The table, or the given buckets of it, in the last or the given version; None if they hold no rows."""
+        folders = [f for b, f in self.folders(version).items() if buckets is None or b in buckets]
         return self.spark.read.parquet(*folders) if folders else None
 
     def replace(self, df: DataFrame, touched: list[int] | None = None) -> None:
-        """Replace the ``touched`` buckets, or the whole table, by ``df``."""
+        """Replace the ``touched`` buckets, or the whole table, by ``df``, as a new version."""
         data = f"{self.path}/data/{uuid.uuid4().hex}"
         (df.withColumn("bucket", bucket_of("symbol", self.buckets)).repartition("bucket", "symbol")
          .sortWithinPartitions("bucket", "symbol", "date").write.partitionBy("bucket").parquet(data))
-        written = [r.bucket for r in self.spark.read.schema("bucket int").parquet(data).distinct().collect()]
-        kept = {} if touched is None else {b: f for b, f in self._folders().items() if b not in touched}
-        folders = kept | {b: f"{data}/bucket={b}" for b in written}
-        (self.spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/commits/{self._last_commit() + 1}"))
+        written = {r.bucket: f"{data}/bucket={r.bucket}" for r in self.spark.read.schema("bucket int").parquet(data).distinct().collect()}
+        self._written |= set(written.values())
+        kept = {} if touched is None else {b: f for b, f in self.folders().items() if b not in touched}
+        version = self._last_commit() + 1
+        (self.spark.createDataFrame(sorted((kept | written).items()), "bucket int, folder string").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/commits/{version}"))
+        self._committed.add(version)
+
+    def expire(self, keep: int = 3) -> None:
+        """Remove all but the newest ``keep`` versions, and the buckets that only they need.
+
+        Only what this object wrote is removed.  Versions of earlier runs stay, and so do their buckets.
+        """
+        newest = self.versions()[-keep:]
+        for version in sorted(v for v in self._committed if v < newest[0]):
+            self._remove(f"{self.path}/commits/{version}/_SUCCESS")  # no longer a version from here on
+            self._remove(f"{self.path}/commits/{version}")
+            self._committed.discard(version)
+        needed = {f for v in self.versions() for f in self.folders(v).values()}
+        for folder in sorted(self._written - needed):
+            self._remove(folder)
+            self._written.discard(folder)
+
+    def _remove(self, folder: str) -> None:
+        place, fs = self._file_system(folder)
+        fs.delete(place, True)
 
 
 @dataclass
@@ -123,20 +159,37 @@ class BarStore(BucketedTable):
         incoming = incoming.select(*STATE_COLS)
         stored = self.read(touched)
         stored = incoming.limit(0) if stored is None else stored.select(*STATE_COLS)
-        merged = materialize(_merge_versions(stored.unionByName(incoming)))
+        self.replace(_merge_versions(stored.unionByName(incoming)), touched)
         is_clean = ~(bars.missing_flag() | bars.non_positive_flag())
         before = stored.select("symbol", "date", F.col("_order").alias("_old"), is_clean.alias("_was_clean"))
-        after = merged.select("symbol", "date", "_order", is_clean.alias("_is_clean"))
+        after = self.read(touched).select("symbol", "date", "_order", is_clean.alias("_is_clean"))
         diff = after.join(before, ["symbol", "date"], "left").where(
             (F.col("_old").isNull() | (F.col("_old") != F.col("_order")))
             & (F.col("_is_clean") | F.coalesce(F.col("_was_clean"), F.lit(False))))
-        changed = materialize(diff.select("symbol").distinct())
-        self.replace(merged, touched)
-        return changed
+        return materialize(diff.select("symbol").distinct())
 
     def clean(self) -> DataFrame:
         """The clean bars table (columns as produced by a full ingest)."""
         return bars.clean_bars(self.state())
 
+    def changes(self, version: int, before: int | None) -> dict[str, int]:
+        """How many clean bars ``version`` added, removed and changed since the version ``before``.
+
+        Only buckets that differ between the two are read.
+        """
+        new, old = self.folders(version), self.folders(before) if before else {}
+        differing = {b for b in new.keys() | old.keys() if new.get(b) != old.get(b)}
+        after = self.read(differing, version)
+        previous = self.read(differing, before) if before else None
+        values = F.struct(*bars.PRICE_COLS, "volume")
+        side = lambda df, name: bars.clean_bars(df).select("symbol", "date", values.alias(name))
+        after = side(self.state().limit(0) if after is None else after, "_after")
+        previous = side(self.state().limit(0) if previous is None else previous, "_before")
+        both = after.join(previous, ["symbol", "date"], "full_outer")
+        return both.agg(
+            F.count_if(F.col("_before").isNull()).alias("added"), F.count_if(F.col("_after").isNull()).alias("removed"),
+            F.count_if(F.col("_before").isNotNull() & F.col("_after").isNotNull() & (F.col("_before") != F.col("_after"))).alias("changed"),
+        ).first().asDict()
+
     def quarantined(self) -> DataFrame:
         return bars.quarantined_bars(self.state())

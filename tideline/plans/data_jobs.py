@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline import settings
-from tideline.operators import bars, deliveries, instruments
+from tideline.operators import bars, deliveries, gaps, instruments
 from tideline.session import materialize, run_dir
 from tideline.sources import sinks
 from tideline.sources.tables import read_fetch_log, read_fetched_bars, read_instruments
@@ -67,6 +67,11 @@ def bar_coverage(spark: SparkSession, root: str) -> DataFrame:
                          settings.STANDARD_END, warmup)
 
 
+def redownload_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The stretches of trading days missing from each symbol's clean history, as ranges to download again."""
+    return gaps.missing_stretches(materialize(load_current_bars(spark, root)), current_instruments(spark, root))
+
+
 def fetch_delivery_check(spark: SparkSession, root: str) -> DataFrame:
     """Per download: logged against delivered rows, repeated rows, and whether they disagree."""
     return deliveries.delivery_check(read_fetch_log(spark, root), read_fetched_bars(spark, root))

@@ -156,3 +156,23 @@ SELECT feed, CAST(date_trunc('month', fetched_at) AS DATE) AS month, count(*) AS
        count_if(coalesce(open <> known_open, false) OR coalesce(close <> known_close, false)) / count(*) AS revision_rate
 FROM compared LEFT JOIN (SELECT fetch_id, feed FROM fetch_log) USING (fetch_id)
 GROUP BY feed, month"""
+
+# Every symbol beside every trading day of its span.
+REDOWNLOAD_PLAN_SQL = "WITH " + CURRENT_BARS_CTE + """,
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM clean)),
+inst AS (
+  SELECT symbol, listed_on, delisted_on
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC) AS k FROM instruments) WHERE k = 1
+),
+spans AS (
+  SELECT symbol, coalesce(listed_on, first) AS first, coalesce(delisted_on, (SELECT max(date) FROM days)) AS last
+  FROM inst FULL JOIN (SELECT symbol, min(date) AS first FROM clean GROUP BY symbol) USING (symbol)
+),
+missing AS (
+  SELECT s.symbol, d.date, d.day, d.day - row_number() OVER (PARTITION BY s.symbol ORDER BY d.day) AS run,
+         EXISTS (SELECT 1 FROM cur WHERE cur.symbol = s.symbol AND cur.date = d.date) AS bad
+  FROM spans s JOIN days d ON d.date BETWEEN s.first AND s.last
+  WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.symbol = s.symbol AND c.date = d.date)
+)
+SELECT symbol, min(date) AS first_day, max(date) AS last_day, count(*) AS missing_days, count_if(bad) AS bad_days
+FROM missing GROUP BY symbol, run"""

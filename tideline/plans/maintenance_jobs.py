@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import utc_month
 from tideline.plans import backtest as bt
 from tideline.plans import request_jobs as rj
 from tideline.plans import sweep
@@ -58,6 +59,31 @@ def merge_new_deliveries(spark: SparkSession, root: str, out: str | None = None,
     return store.clean()
 
 
+def expire_bar_versions(spark: SparkSession, root: str, out: str | None = None, keep: int = 3, buckets: int = 16) -> DataFrame:
+    """Merge deliveries month by month, each as a new version of the clean bars, and keep the newest ``keep`` of them.
+
+    One row per UTC month in which rows landed: the version's bars, how many were added,
+    removed and changed since the version before, and whether it can still be read at the end.
+    """
+    raw = read_fetched_bars(spark, root)
+    store = BarStore(spark, f"{out or run_dir(spark, 'expire_bar_versions')}/bars", buckets)
+    months = [r.month for r in raw.select(utc_month("landed_at").alias("month")).distinct().orderBy("month").collect()]
+    rows, bars, previous = [], 0, None
+    for month in months:
+        start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        store.merge(_before(_after(raw, start), end))
+        version = store.versions()[-1]
+        changes = store.changes(version, previous)
+        bars += changes["added"] - changes["removed"]
+        rows.append((version, month, bars, changes["added"], changes["removed"], changes["changed"]))
+        store.expire(keep)
+        previous = version
+    readable = set(store.versions())
+    return spark.createDataFrame([(*row, version in readable) for version, *row in rows],
+                                 "month date, bars long, added long, removed long, changed long, readable boolean")
+
+
 def _daily_for(clean: DataFrame) -> DataFrame:
     return bt.standard_daily(clean).select(*bt.DAILY_COLS)
 

@@ -203,6 +203,11 @@ def annual_returns(spark: SparkSession, root: str) -> DataFrame:
     return ret.annual_returns(_daily(spark, root), KEY)
 
 
+def winner_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """How each fifth of last year's symbols, by strategy return, did in the following year."""
+    return ret.winner_persistence(materialize(annual_returns(spark, root)))
+
+
 def total_return(spark: SparkSession, root: str) -> DataFrame:
     """First and last value and total return per symbol and portfolio."""
     return st.total_returns(_daily(spark, root), KEY)

@@ -365,3 +365,16 @@ latest AS (
 )
 SELECT date, active_symbols, avg(coalesce(strategy, 100000.0)) AS strategy_value, avg(coalesce(hold, 100000.0)) AS hold_value
 FROM latest GROUP BY date, active_symbols"""
+
+WINNER_PERSISTENCE_SQL = _WITH + """,
+pairs AS (
+  SELECT a.year, a.symbol, b.strategy_return AS past, a.strategy_return AS next, a.hold_return AS hold
+  FROM annual a JOIN annual b ON b.symbol = a.symbol AND CAST(b.year AS INT) + 1 = CAST(a.year AS INT)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY round(past, 9) DESC, symbol) AS k, count(*) OVER (PARTITION BY year) AS m
+  FROM pairs
+)
+SELECT year, CAST((5 * (k - 1)) // m + 1 AS INT) AS fifth, count(*) AS symbols, avg(past) AS past_return,
+       avg(next) AS next_return, avg(hold) AS next_hold_return
+FROM ranked GROUP BY ALL"""

@@ -114,19 +114,35 @@ def streaming_latest_exposure(spark: SparkSession, root: str, out: str | None =
 
 # --- requests as they arrive ---------------------------------------------------------------
 
+def new_requests(batch: DataFrame, taken: str, batch_id: int) -> DataFrame:
+    """Requests of a batch whose id no earlier batch has under ``taken``.
+
+    Ids grow with time and are stored in order, so the range of the batch's ids spares
+    reading most of the older ones.  What an earlier try of the same batch stored doesn't count.
+    """
+    if not batch_id:
+        return batch
+    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    earlier = batch.sparkSession.read.schema("request_id long, batch long").parquet(taken).where(
+        (F.col("batch") < batch_id) & F.col("request_id").between(F.lit(low), F.lit(high)))
+    return batch.join(earlier, "request_id", "left_anti")
+
+
 def start_request_backtests(spark: SparkSession, source: str, instruments: DataFrame, base: DataFrame,
                             out: str, files_per_batch: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Validate and evaluate arriving requests; each request id is answered once.
 
-    ``base`` is the static indicator base of the clean bars.  Repeated request
-    ids are dropped by the stream's de-duplication state across batches; each
-    batch writes its rejections, its answers and the runs without one to folders named by batch id.
+    ``base`` is the static indicator base of the clean bars.  Each batch writes the ids that it
+    takes on, its rejections, its answers and the runs without one to folders named by batch
+    id.  An id that an earlier batch took on is left out, so the stream itself keeps no state.
     """
     symbols = known_symbols(instruments)
-    stream = read_stream(spark, source, RUN_REQUESTS, files_per_batch).dropDuplicates(["request_id"])
+    stream = read_stream(spark, source, RUN_REQUESTS, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(new_requests(batch.dropDuplicates(["request_id"]), f"{out}/taken", batch_id))
+        batch.select("request_id").sort("request_id").write.mode("overwrite").parquet(f"{out}/taken/batch={batch_id}")
         v = materialize(rq.validate(batch, symbols))
         rq.rejected_from(v).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
         runs = rq.runs_from(v)
