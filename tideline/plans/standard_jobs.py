@@ -21,6 +21,7 @@ from tideline.operators import returns as ret
 from tideline.operators import signals as sig
 from tideline.operators import stats as st
 from tideline.operators.instruments import current_instruments
+from tideline.operators.luck import timing_luck
 from tideline.operators.portfolio import equal_stakes
 from tideline.plans import backtest as bt
 from tideline.plans.data_jobs import load_clean_bars
@@ -382,6 +383,11 @@ def trading_cost_sweep(spark: SparkSession, root: str) -> DataFrame:
     return costs.cost_sweep(sig.add_position_flags(rows, KEY), KEY)
 
 
+def timing_luck_test(spark: SparkSession, root: str) -> DataFrame:
+    """How often each symbol's positions would have done as well had they begun on another day."""
+    return timing_luck(_signals(spark, root), KEY)
+
+
 def equal_stake_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Daily value of an equal stake in every symbol's strategy, beside holding all symbols."""
     return equal_stakes(bt.account_rows(bt.signal_rows(load_clean_bars(spark, root)), KEY))
