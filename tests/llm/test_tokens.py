@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tideline.llm import bpe_automaton, piece_prefixes, token_counts, token_files
 from tideline.llm.common import tokenizer_json
+from tideline.session import materialize
 
 MORE = [(30, "a   b \n c\t\n\nd  "), (31, "x<|endoftext|> y<|endoftext|>"), (32, "it's 'LL we'd don't"), (33, "a" * 500),
         (34, "\x1c \x85　z"), (35, "aaaa aaa ======== ====")]
@@ -57,6 +58,16 @@ def test_files_hold_all_documents_in_order(spark):
     assert [r.doc_id for r in got] == [e[0] for e in expected]
 
 
+def test_a_token_is_read_from_the_files_by_its_place(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [(i, f"text number {i} of many") for i in range(40)]
+    blocks = materialize(token_files.token_blocks(documents(spark, texts), tokenizer_json("word_bpe_49k.json"), end_token=1))
+    ids = [x for _, t in texts for x in [*library.encode(t, add_special_tokens=False).ids, 1]]
+    assert [token_files.token_at(blocks, i) for i in (0, 7, len(ids) - 1)] == [ids[0], ids[7], 1]
+    with pytest.raises(IndexError):
+        token_files.token_at(blocks, len(ids))
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 5000])
 def test_any_token_is_read_directly(size):
     ids = np.random.default_rng(size).choice([0, 255, 256, 65_536, 2**31], size).astype(np.uint32)

@@ -1,9 +1,9 @@
-"""Count the tokens of texts without producing their ids.
+"""Count the tokens of texts by the sizes of their chunks.
 
-Texts are read as frequencies of chunks, a word with the blank before it and the marks
-behind it.  The pieces of each distinct chunk are counted once; joined to the chunks of
-each document, the counts add up to its number of tokens.  The join runs inside each
-task, as the chunks of all documents take more room than the texts themselves.
+A chunk is a word with the blank before it and the marks behind it.  Each worker encodes a
+distinct chunk once and remembers its number of tokens; a document's count is the sum over its
+chunks, so the ids of a document are never put together.  This runs inside each task, as
+the chunks of all documents take more room than the texts themselves.
 """
 
 from __future__ import annotations

@@ -153,18 +153,35 @@ def codes_of(block) -> DirectCodes:
                        [np.frombuffer(x, np.uint32) for x in block.ranks])
 
 
+def block_starts(blocks: DataFrame) -> DataFrame:
+    """(part, block, tokens, start) of every block; ``start`` is the number of tokens before it in the whole folder."""
+    parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))  # a row for each file
+    before = F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (blocks.select("part", "block", "tokens").withColumn("start", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
+            .join(parts.select("part", before.alias("before")), "part")
+            .select("part", "block", "tokens", (F.col("start") + F.col("before")).alias("start")))
+
+
+def token_at(blocks: DataFrame, place: int) -> int:
+    """The token at ``place`` in the whole folder, counted from 0, without decoding any other.
+
+    Spark finds the block by the blocks' sizes and reads only that one's codes.
+    """
+    found = block_starts(blocks).where((F.col("start") <= place) & (F.col("start") + F.col("tokens") > place)).first()
+    if found is None:
+        raise IndexError(f"no token at {place}")
+    codes = blocks.where((F.col("part") == found.part) & (F.col("block") == found.block)).select("levels", "goes_on", "ranks").first()
+    return codes_of(codes)[place - found.start]
+
+
 def read_documents(blocks: DataFrame) -> DataFrame:
     """Per document of the files: doc_id, start, n_tokens and ids_crc32.
 
     ``start`` is the number of tokens before it in the whole folder, ``ids_crc32`` the
     checksum of its ids as little-endian 32-bit integers, both with the end tokens.
     """
-    parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))  # a row for each file
-    before = F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (blocks.select("part", "block", "tokens").withColumn("start", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
-              .join(parts.select("part", before.alias("before")), "part")
-              .select("part", "block", (F.col("start") + F.col("before")).alias("start")))
+    starts = block_starts(blocks)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
