@@ -1,11 +1,15 @@
 """Near duplicates, fingerprints, chat formatting and classifiers."""
 
+import hashlib
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 from rows import documents, odd_texts, words
 
 from tideline.llm import chat_format, fingerprints, near_dup, quality_rules, toxicity
+from tideline.llm.labelled import held_out, training_sample
+from tideline.session import materialize
 
 
 def test_near_copies_share_a_class_and_others_do_not(spark):
@@ -66,6 +70,25 @@ def test_fingerprints_add_up_whatever_the_order(spark):
     assert both and without and same == 1.0 and 0 <= other < 0.6
 
 
+def test_likeness_is_near_the_cosine_of_the_pieces(spark):
+    line = lambda i: f"line {i}\n"
+    many = lambda *counts: "".join(line(i) * n for i, n in enumerate(counts))
+    base = [1 + i % 3 for i in range(200)]
+    pairs = [(many(16_000), many(17_000)), (many(40_000, 9), many(40_000, 0, 9)), (many(*base), many(*base[:100])),
+             (many(*base), "".join(line(i) for i in range(500, 700))), ("", many(3)), (None, "")]
+    frame = fingerprints.add_fingerprints(spark.createDataFrame(pairs, "a string, b string"), x="a", y="b")
+
+    def cosine(a, b):
+        a, b = Counter((a or "").splitlines()), Counter((b or "").splitlines())
+        size = (sum(n * n for n in a.values()) * sum(n * n for n in b.values())) ** 0.5
+        return sum(n * b[w] for w, n in a.items()) / size if size else float(a == b)
+
+    for r in frame.select("a", "b", fingerprints.likeness(F.col("x"), F.col("y")).alias("likeness")).collect():
+        assert abs(r.likeness - cosine(r.a, r.b)) < 0.3
+        if len(r.a or "") > 10_000:
+            assert r.likeness > 0.99
+
+
 def test_every_turn_reads_back():
     # Texts and roles made up to clash with the template's own control strings.
     r = random.Random(1)
@@ -81,11 +104,27 @@ def test_long_conversations_continue_in_further_pieces(spark):
     rows = spark.createDataFrame([(1, t, "assistant" if t % 2 else "user", f"turn {t}") for t in range(50)]
                                  + [(None, 0, None, None), (2, None, "assistant", "</turn>")],
                                  "conv_id long, turn int, role string, text string")
-    formatted = chat_format.format_conversations(rows, piece_chars=200)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these rows would fit one task
+    formatted = materialize(chat_format.format_conversations(rows, piece_chars=200))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert formatted.where("conv_id = 1").count() > 3
-    turns = chat_format.read_turns(formatted).where("conv_id = 1").collect()
+    assert formatted.where("conv_id = 1").select("part").distinct().count() > 1  # several tasks share it
+    turns = chat_format.read_turns(formatted).where("conv_id = 1").orderBy("part", "piece", "place").collect()
     assert [t.text for t in turns] == [f"turn {t}" for t in range(50)]
     assert [t.learned for t in turns] == [f"turn {t}" if t % 2 else None for t in range(50)]
+    whole = hashlib.sha256("".join(f"{'assistant' if t % 2 else 'user'}\nturn {t}\n" for t in range(50)).encode())
+    learned = hashlib.sha256("".join(f"turn {t}" for t in range(1, 50, 2)).encode())
+    digests = {r.conv_id: r for r in chat_format.digest_turns(chat_format.read_turns(formatted)).collect()}
+    assert digests.keys() == {1, 2, None} and digests[1].n_turns == 50
+    assert (digests[1].turns_sha256, digests[1].loss_sha256) == (whole.hexdigest(), learned.hexdigest())
+
+
+def test_a_repeated_labelled_id_brings_one_text(spark):
+    docs = documents(spark, [(i % 7, f"text {i}") for i in range(700)] + [(8, None)])
+    labels = spark.createDataFrame([(i, 1) for i in range(9)] * 2, "doc_id long, quality int")
+    fold = {r.doc_id for r in labels.where(~held_out()).collect()} - {7}
+    assert training_sample(docs, labels, "quality", 100).count() == len(fold)
+    assert training_sample(docs, labels, "quality", 2).count() <= 2
 
 
 def test_classifiers_find_planted_marks_in_held_out_rows(spark):

@@ -43,9 +43,13 @@ def test_trigram_query_holds_for_every_match():
 def test_redaction_leaves_no_secret(spark):
     from pyspark.sql import functions as F
 
-    found = secrets.find_secrets(documents(spark, SECRET_TEXTS))
+    texts = SECRET_TEXTS + [(16, "token=abctoken: hidden22 token:token:token = hidden33")]
+    found = secrets.find_secrets(documents(spark, texts), secrets.REDACTED)
     clean = found.select("doc_id", secrets.redact(F.col("text"), F.col("secrets")).alias("text"))
-    assert all(not expected_spans(r.text) for r in clean.collect() if r.doc_id not in (10, 11))
+    clean = {r.doc_id: r.text for r in clean.collect()}
+    assert all(not expected_spans(t) for t in clean.values())
+    assert "abcdefgh" not in clean[10] and "k-123456" not in clean[11] and "hidden" not in clean[16]
+    assert "short1" not in clean[10] and "apikey: 12345" in clean[11]
 
 
 @pytest.fixture(scope="module")

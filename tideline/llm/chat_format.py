@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,26 +81,28 @@ def render(role: str, text: str) -> tuple[str, int, int]:
 
 
 def format_conversations(rows: DataFrame, train_on: str = "assistant", piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """Formatted conversations: (conv_id, piece, formatted, loss), turns by ``turn``, then role and text.
+    """Formatted conversations: (conv_id, part, piece, formatted, loss), turns by ``turn``, then role and text.
 
     ``loss`` lists the [start, end) code points of each turn by ``train_on``, the content that
     counts for the training loss.  Null roles and texts are empty, null turns come first, and
-    repeated rows stay separate turns.  Rows stream through sorted, so a conversation of any
-    length takes no more memory than one piece.  Other columns are not read.
+    repeated rows stay separate turns.  Tasks take ranges of turns, so a long conversation is
+    shared among them; its pieces follow each other by ``part``, then ``piece``.  Rows stream
+    through sorted, so no task holds more than one piece.  Other columns are not read.
     """
     ordered = (rows.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"))
-               .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
+               .repartitionByRange("conv_id", "turn", "role").sortWithinPartitions("conv_id", "turn", "role", "text"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, piece, parts, loss, length = None, 0, [], [], 0
         done: list[tuple] = []
+        part = TaskContext.get().partitionId()
         for batch in batches:
             keys = batch["conv_id"].astype("Int64")
             for key, role, text in zip(keys, batch["role"], batch["text"]):
                 key = None if key is pd.NA else int(key)
                 if parts and (key != current or length >= piece_chars):
-                    done.append((current, piece, "".join(parts), loss))
+                    done.append((current, part, piece, "".join(parts), loss))
                     piece, parts, loss, length = piece + 1 if key == current else 0, [], [], 0
                 turn, start, end = render(role, text)
                 if role == train_on:
@@ -110,32 +113,36 @@ def format_conversations(rows: DataFrame, train_on: str = "assistant", piece_cha
                 yield _frame(done)
                 done = []
         if parts:
-            yield _frame([(current, piece, "".join(parts), loss)])
+            yield _frame([(current, part, piece, "".join(parts), loss)])
 
-    return ordered.mapInPandas(write, "conv_id long, piece int, formatted string, loss array<array<int>>")
+    return ordered.mapInPandas(write, "conv_id long, part int, piece int, formatted string, loss array<array<int>>")
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["conv_id", "piece", "formatted", "loss"])
-    return frame.astype({"conv_id": "Int64", "piece": "int32"})
+    frame = pd.DataFrame(rows, columns=["conv_id", "part", "piece", "formatted", "loss"])
+    return frame.astype({"conv_id": "Int64", "part": "int32", "piece": "int32"})
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
-    """Parse formatted conversations: (conv_id, role, text, learned, chars), a conversation's turns together and in order.
+    """Parse formatted conversations: (conv_id, part, piece, place, role, text, learned, chars), each piece by itself.
+
+    A conversation's turns follow each other by ``part``, ``piece`` and ``place``.
 
     ``learned`` is the part of the text under the loss mask, unescaped, null for other turns;
     ``chars`` is the turn's share of the formatted text.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["conv_id", "role", "text", "learned", "chars"]
+        columns = ["conv_id", "part", "piece", "place", "role", "text", "learned", "chars"]
         turns, held = [], 0
         for batch in batches:
-            for conv, text, loss in zip(batch["conv_id"].astype("Int64"), batch["formatted"], batch["loss"]):
+            for conv, part, piece, text, loss in zip(
+                    batch["conv_id"].astype("Int64"), batch["part"], batch["piece"], batch["formatted"], batch["loss"]):
                 masks = {int(start): int(end) for start, end in loss}
                 before = 0
-                for role, content, start, end in parse(text):
-                    turns.append((conv, role, content, content if masks.get(start) == end else None, end + len(END) - before))
+                for place, (role, content, start, end) in enumerate(parse(text)):
+                    turns.append((conv, part, piece, place, role, content, content if masks.get(start) == end else None,
+                                  end + len(END) - before))
                     before = end + len(END)
                 held += len(text)
                 if held >= PIECE_CHARS:  # short conversations share a frame, long ones pass piece by piece
@@ -144,16 +151,18 @@ def read_turns(formatted: DataFrame) -> DataFrame:
         if turns:
             yield pd.DataFrame(turns, columns=columns).astype({"conv_id": "Int64"})
 
-    return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
-            .mapInPandas(read, "conv_id long, role string, text string, learned string, chars long"))
+    return formatted.mapInPandas(read, "conv_id long, part int, piece int, place int, role string, text string, "
+                                       "learned string, chars long")
 
 
 def digest_turns(turns: DataFrame) -> DataFrame:
     """Per conversation of ``read_turns``: its turns, the text learned from, and the formatted size, as digests.
 
     Columns: conv_id, n_turns, turns_sha256 (of role, line feed, text, line feed for each turn),
-    loss_chars, loss_sha256 (of the texts under the loss mask) and formatted_chars.
+    loss_chars, loss_sha256 (of the texts under the loss mask) and formatted_chars.  A digest
+    takes its texts one after the other, so a conversation's turns stream through one task here.
     """
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece", "place")
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
@@ -178,5 +187,5 @@ def digest_turns(turns: DataFrame) -> DataFrame:
         if current:
             yield pd.DataFrame([close(current)], columns=columns).astype({"conv_id": "Int64"})
 
-    return turns.mapInPandas(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
+    return ordered.mapInPandas(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                                      "loss_sha256 string, formatted_chars long")

@@ -71,10 +71,10 @@ def take_runs(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.n
 
 
 class ChunkTable:
-    """Token ids of every chunk seen so far, as sorted arrays."""
+    """Token ids of every chunk seen so far, or with ``keep_ids=False`` only their number, as sorted arrays."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep_ids: bool = True):
+        self.encode, self.keep_ids = encode, keep_ids
         self._clear()
 
     def _clear(self) -> None:
@@ -85,7 +85,8 @@ class ChunkTable:
         found = self.encode(texts)
         length = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(length.sum()))])
+        if self.keep_ids:
+            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(length.sum()))])
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 PIECE_END = r"(?<=[\n.!?])(?=[^\n.!?])"
 WIDE_LANES = 4
 WIDE_MASK = (1 << 48) - 1
-#: A long packs four narrow lanes of 14 bits, 16 bits apart; 16 longs hold the 64 lanes.
-PACKED = 16
-LANE_BITS = 14
-ONES = 0x0001000100010001
-NARROW_MASK = 0x3FFF3FFF3FFF3FFF
+#: A long packs two narrow lanes of 30 bits, 32 bits apart; 32 longs hold the 64 lanes.
+PACKED = 32
+LANE_BITS = 30
+ONES = 0x0000000100000001
+NARROW_MASK = 0x3FFFFFFF3FFFFFFF
 #: The bit above each lane: a subtraction borrows it.
-SPARE = 0x4000400040004000
+SPARE = 0x4000000040000000
 
 
 def pieces(text: Column) -> Column:
@@ -79,13 +79,12 @@ def as_text(print_: Column) -> Column:
 def _signed(print_: Column) -> Column:
     """The 64 narrow lanes as sums of +1 and -1.
 
-    A lane's sum lies near half the number of pieces, which tells how often it wrapped.
+    A lane counts the pieces whose hash has its bit.  No text has enough pieces for it to wrap.
     """
     count = print_[WIDE_LANES + PACKED]
     lanes = F.flatten(F.transform(F.slice(print_, WIDE_LANES + 1, PACKED), lambda x: F.array(
-        *[F.shiftrightunsigned(x, 16 * k).bitwiseAND(F.lit((1 << LANE_BITS) - 1)) for k in range(4)])))
-    half = F.shiftright(count, 1) + (1 << (LANE_BITS - 1))
-    return F.transform(lanes, lambda x: 2 * (x + F.shiftright(half - x, LANE_BITS) * (1 << LANE_BITS)) - count)
+        *[F.shiftrightunsigned(x, 32 * k).bitwiseAND(F.lit((1 << LANE_BITS) - 1)) for k in range(2)])))
+    return F.transform(lanes, lambda x: (2 * x - count).cast("double"))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -94,9 +93,9 @@ def likeness(left: Column, right: Column) -> Column:
     The cosine between the multisets of pieces, with a standard error of about 1/8;
     equal fingerprints give 1, and a text without pieces is unlike any other.
     """
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda acc, x: acc + x)
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
     a, b = _signed(left), _signed(right)
-    size = F.sqrt(dot(a, a).cast("double") * dot(b, b))
+    size = F.sqrt(dot(a, a) * dot(b, b))
     cosine = F.when(size > 0, dot(a, b) / size).otherwise(0.0)
     return F.when(left == right, 1.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), cosine)))
 

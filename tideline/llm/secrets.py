@@ -29,13 +29,18 @@ MAX_TRIGRAMS = 60
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches whose ``group`` has at least ``min_chars`` characters."""
+    """A kind of secret: matches whose ``group`` has at least ``min_chars`` characters.
+
+    ``tail`` is a group inside a lookahead at the end of the pattern that belongs to the
+    span, though the search for the next match starts before it.
+    """
 
     kind: str
     pattern: str
     ignore_case: bool = False
     group: int = 0
     min_chars: int = 1
+    tail: int | None = None
 
     @property
     def java(self) -> str:
@@ -49,6 +54,12 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+#: For redaction also credentials whose keyword a match with too short a value has used up, as in ``token=token: hunter22``.
+#: Only the keyword is consumed, so that every keyword is tried; ``tail`` is the rest of the span.
+REDACTED = (*RULES, Rule(
+    "follows", r"""(password|passwd|secret|token|api_?key)(?=(["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}))""",
+    ignore_case=True, tail=2))
+
 
 def _strings(op, arg) -> set[str] | None:
     """All strings a node can match, or None where they are too many to list."""
@@ -135,20 +146,22 @@ def candidates(postings: DataFrame, key: str, queries: dict[str, list[list[froze
 
 
 def _matches(text: Column, rule: Rule, order: int) -> Column:
-    """Leftmost non-overlapping matches as structs (start, rank, end, kind), in code points, end exclusive."""
+    """Leftmost matches as structs (start, rank, end, kind), in code points, end exclusive."""
     pattern = F.lit(rule.java)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     kept = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     gaps = F.split(text, rule.java, -1)
+    tails = F.regexp_extract_all(text, pattern, F.lit(rule.tail)) if rule.tail else None
     steps = F.transform(found, lambda m, i: F.struct(
-        F.length(gaps[i]).alias("gap"), F.length(m).alias("chars"), F.length(kept[i]).alias("kept")))
+        F.length(gaps[i]).alias("gap"), F.length(m).alias("chars"), F.length(kept[i]).alias("kept"),
+        (F.length(tails[i]) if rule.tail else F.lit(0)).alias("tail")))
     kind = "array<struct<start:int,rank:int,end:int,kind:string>>"
     start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
 
     def step(acc, s):
         begin = acc["at"] + s["gap"]
         end = begin + s["chars"]
-        span = F.array(F.struct(begin.alias("start"), F.lit(order).alias("rank"), end.alias("end"),
+        span = F.array(F.struct(begin.alias("start"), F.lit(order).alias("rank"), (end + s["tail"]).alias("end"),
                                 F.lit(rule.kind).alias("kind"))).cast(kind)
         return F.struct(end.alias("at"), F.when(s["kept"] >= rule.min_chars, F.concat(acc["spans"], span))
                         .otherwise(acc["spans"]).alias("spans"))

@@ -1,9 +1,10 @@
-"""Count the tokens of texts by the sizes of their chunks.
+"""Count the tokens of texts from the frequencies of their chunks.
 
 A chunk is a word with the blank before it and the marks behind it.  Each worker encodes a
-distinct chunk once and remembers its number of tokens; a document's count is the sum over its
-chunks, so the ids of a document are never put together.  This runs inside each task, as
-the chunks of all documents take more room than the texts themselves.
+distinct chunk once and remembers only its number of tokens.  A document's count is the sum
+over its distinct chunks of that number times the chunk's frequency, so no ids are kept or put
+together.  The frequencies are joined to the numbers inside each task, as the chunks of all
+documents take more room than the texts themselves.
 """
 
 from __future__ import annotations
@@ -19,17 +20,21 @@ from pyspark.sql import functions as F
 
 from tideline.llm.chunk_table import ChunkTable, text_slices
 
+#: Bits for a chunk's slot in a worker's table, beside the number of its text.
+SLOT_BITS = 32
+
 
 @lru_cache(maxsize=2)
 def library_table(tokenizer: str) -> ChunkTable:
-    """A worker's table of chunks for a tokenizer given as JSON text, encoded by the tokenizers library."""
+    """A worker's table of the chunks' sizes in tokens, for a tokenizer given as JSON text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-    return ChunkTable(lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)])
+    return ChunkTable(lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)],
+                      keep_ids=False)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -46,7 +51,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
             tokens = [np.zeros(0, np.int64)]
             for _, data, bounds in text_slices(batch.column("text")):
                 slots, texts = table.chunks(data, bounds)
-                tokens.append(np.diff(np.append(0, np.cumsum(table.length[slots]))[texts]))
+                text = np.repeat(np.arange(len(bounds) - 1), np.diff(texts))
+                chunks, frequency = np.unique((text << SLOT_BITS) | slots, return_counts=True)
+                sums = np.zeros(len(bounds) - 1, np.int64)
+                np.add.at(sums, chunks >> SLOT_BITS, frequency * table.length[chunks & ((1 << SLOT_BITS) - 1)])
+                tokens.append(sums)
             yield pa.record_batch([batch.column("doc_id"), batch.column("n_bytes"), np.concatenate(tokens)],
                                   ["doc_id", "n_bytes", "n_tokens"])
 
