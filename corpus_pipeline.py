@@ -32,7 +32,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every credential in their texts replaced by a mark, and ``n_chars`` brought up to date."""
-    found = secrets.find_secrets(docs)
+    found = secrets.find_secrets(docs, secrets.REDACTED)
     changed = F.size("secrets") > 0
     text = F.when(changed, secrets.redact(F.col("text"), F.col("secrets"))).otherwise(F.col("text"))
     clean = found.withColumn("text", text)
