@@ -5,12 +5,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from rows import documents, odd_texts
 from tokenizers import Tokenizer
 
 from tideline.llm import bpe_automaton, piece_prefixes, token_counts, token_files
+from tideline.llm.chunk_table import library_table, text_slices
 from tideline.llm.common import tokenizer_json
 from tideline.session import materialize
 
@@ -43,6 +45,20 @@ def test_automaton_encodes_as_the_library_and_decodes_back(spark, byte_bpe):
     assert sorted(coder.decode(np.array(r.ids, np.int64)) for r in got) == sorted(t or "" for _, t in texts)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_cut_into_chunks_have_the_tokens_of_the_whole(name):
+    # Texts made up to have blanks, marks, contractions and special tokens in every order.
+    parts = ["a", "It", "'s", "'LL", "don't", " ", "  ", "\n", "\t", ",", "...", "_", "|", "<|endoftext|>", "<|", "|>", "é", "e\u0301",
+             "=\u0338", "日本", "7", "42", "\u00a0", "\u3000", "👍", "İ"]
+    r, library = random.Random(4), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    texts = ["".join(r.choice(parts) for _ in range(r.randint(0, 12))) for _ in range(20_000)]
+    table = library_table(tokenizer_json(name))
+    for _, data, bounds in text_slices(pa.array(texts)):
+        ids, ends = table.tokens(data, bounds)
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
+            x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_files_hold_all_documents_in_order(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = odd_texts() + MORE

@@ -1,14 +1,17 @@
 """Tokenize texts by looking up their chunks, each distinct chunk being encoded once.
 
-A text is cut before every space that a visible character follows.  Tokenizers that
-split texts before merging always split there too, so the tokens of a text are those of
-its chunks in a row.  Chunks are told apart by 64-bit hashes over whole arrays of bytes;
+A text is cut before every space that a visible character follows, and between an ASCII
+letter and a mark or blank behind it.  Tokenizers that split texts before merging always
+split there too, so the tokens of a text are those of its chunks in a row.  Chunks are told apart by 64-bit hashes over whole arrays of bytes;
 only chunks not seen before by a worker reach the encoder, as strings.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,10 @@ MAX_CHUNKS = 1_500_000
 #: First bytes of characters that may be white space: controls, the space, and lead bytes of wider blanks.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_LETTER = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
+#: ASCII other than letters and digits, without the bar, which special tokens have inside.
+_MARK = np.array([b < 128 and not chr(b).isalnum() and chr(b) != "|" for b in range(256)])
+
 
 def text_slices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts of an Arrow column, null as empty, in slices: (first row, bytes, row bounds within the bytes)."""
@@ -86,7 +93,7 @@ class ChunkTable:
         length = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(length) - length
         if self.keep_ids:
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(length.sum()))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))])
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -98,6 +105,7 @@ class ChunkTable:
         cut[:-1] &= ~_MAY_BE_BLANK[data[1:]]
         filled = bounds[1:] > bounds[:-1]
         cut[bounds[1:][filled] - 1] = False
+        cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
         cut[bounds[:-1][filled]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[:len(starts)]
@@ -115,3 +123,15 @@ class ChunkTable:
         slots, texts = self.chunks(data, bounds)
         length = self.length[slots]
         return take_runs(self.ids, self.first[slots], length), np.append(0, np.cumsum(length))[texts]
+
+
+@lru_cache(maxsize=2)
+def library_table(tokenizer: str, keep_ids: bool = True) -> ChunkTable:
+    """A worker's table for a tokenizer given as JSON text, whose chunks the tokenizers library encodes."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(tokenizer)
+    library.no_truncation()
+    library.no_padding()
+    return ChunkTable(lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)], keep_ids)

@@ -9,34 +9,19 @@ documents take more room than the texts themselves.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.chunk_table import ChunkTable, text_slices
+from tideline.llm.chunk_table import library_table, text_slices
 
 #: Bits for a chunk's slot in a worker's table, beside the number of its text.
 SLOT_BITS = 32
 
 
-@lru_cache(maxsize=2)
-def library_table(tokenizer: str) -> ChunkTable:
-    """A worker's table of the chunks' sizes in tokens, for a tokenizer given as JSON text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_str(tokenizer)
-    library.no_truncation()
-    library.no_padding()
-    return ChunkTable(lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)],
-                      keep_ids=False)
-
-
 def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row of ``docs``, tokens as the tokenizers library gives them.
 
@@ -46,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = library_table(shared.value)
+        table = library_table(shared.value, keep_ids=False)
         for batch in batches:
             tokens = [np.zeros(0, np.int64)]
             for _, data, bounds in text_slices(batch.column("text")):

@@ -12,32 +12,23 @@ long sequence of tokens.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tideline.llm.chunk_table import ChunkTable, text_slices
+from tideline.llm.chunk_table import library_table, text_slices
 
 RANK_BITS = 512
 SCHEMA = ("part int, block int, documents array<{id}>, ends array<long>, tokens long, "
           "levels array<binary>, goes_on array<binary>, ranks array<binary>")
 
-#: Texts in ASCII and Latin-1 letters, which are lowered letter by letter and have no other composed form.
-_PLAIN = regex.compile(r"[\x20-\x7E\nÀ-ÿ]*")
-#: How the word-level tokenizer splits a text; blanks are dropped.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_MAX_WORDS = 300_000
-
 
 class DirectCodes:
     """Directly addressable codes of a sequence of ids."""
@@ -92,28 +83,6 @@ class DirectCodes:
             bits[known * RANK_BITS // 8:(place >> 3) + 1], bitorder="little")[:place - known * RANK_BITS].sum())
 
 
-@lru_cache(maxsize=2)
-def word_table(tokenizer: str) -> ChunkTable:
-    """A worker's table of chunks for the word-level tokenizer; the library encodes each distinct word once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_str(tokenizer)
-    library.no_truncation()
-    library.no_padding()
-    words: dict[str, list[int]] = {}
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        split = [_WORDS.findall(x.lower()) if _PLAIN.fullmatch(x) and "<|" not in x else [x] for x in chunks]
-        if len(words) > _MAX_WORDS:
-            words.clear()
-        new = list({w for x in split for w in x if w not in words})
-        words.update(zip(new, (x.ids for x in library.encode_batch_fast(new, add_special_tokens=False))))
-        return [words[x[0]] if len(x) == 1 else [i for w in x for i in words[w]] for x in split]
-
-    return ChunkTable(encode)
-
-
 def token_blocks(docs: DataFrame, tokenizer: str, end_token: int, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Blocks of encoded documents in ascending order of id, ready to be written as Parquet.
@@ -126,7 +95,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_token: int, id_column: str
             .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, block = word_table(shared.value), TaskContext.get().partitionId(), 0
+        table, part, block = library_table(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, data, bounds in text_slices(batch.column("text")):
                 ids, ends = table.tokens(data, bounds)
