@@ -49,14 +49,15 @@ def test_automaton_encodes_as_the_library_and_decodes_back(spark, byte_bpe):
 def test_texts_cut_into_chunks_have_the_tokens_of_the_whole(name):
     # Texts made up to have blanks, marks, contractions and special tokens in every order.
     parts = ["a", "It", "'s", "'LL", "don't", " ", "  ", "\n", "\t", ",", "...", "_", "|", "<|endoftext|>", "<|", "|>", "é", "e\u0301",
-             "=\u0338", "日本", "7", "42", "\u00a0", "\u3000", "👍", "İ"]
+             "=\u0338", "日本", "7", "42", "\u00a0", "\u3000", "👍", "İ", "J\u030c", "E\u0301", "<|ENDOFTEXT|>"]
     r, library = random.Random(4), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     texts = ["".join(r.choice(parts) for _ in range(r.randint(0, 12))) for _ in range(20_000)]
     table = library_table(tokenizer_json(name))
-    for _, data, bounds in text_slices(pa.array(texts)):
-        ids, ends = table.tokens(data, bounds)
-        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
-            x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    for some in (texts, [t for t in texts if "endoftext" not in t.lower()]):
+        for _, data, bounds in text_slices(pa.array(some)):
+            ids, ends = table.tokens(data, bounds)
+            assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
+                x.ids for x in library.encode_batch(some, add_special_tokens=False)]
 
 
 def test_files_hold_all_documents_in_order(spark):

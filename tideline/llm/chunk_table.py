@@ -8,6 +8,7 @@ only chunks not seen before by a worker reach the encoder, as strings.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -78,10 +79,14 @@ def take_runs(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.n
 
 
 class ChunkTable:
-    """Token ids of every chunk seen so far, or with ``keep_ids=False`` only their number, as sorted arrays."""
+    """Token ids of every chunk seen so far, or with ``keep_ids=False`` only their number, as sorted arrays.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep_ids: bool = True):
-        self.encode, self.keep_ids = encode, keep_ids
+    ``fold`` may replace bytes of a slice by others that have the same tokens, so that fewer chunks differ.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep_ids: bool = True,
+                 fold: Callable[[np.ndarray], np.ndarray] = lambda data: data):
+        self.encode, self.keep_ids, self.fold = encode, keep_ids, fold
         self._clear()
 
     def _clear(self) -> None:
@@ -101,6 +106,7 @@ class ChunkTable:
 
     def chunks(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Slots of a slice's chunks in this table, in order, and where each text's chunks begin and end among them."""
+        data = self.fold(data)
         cut = data == 32
         cut[:-1] &= ~_MAY_BE_BLANK[data[1:]]
         filled = bounds[1:] > bounds[:-1]
@@ -134,4 +140,16 @@ def library_table(tokenizer: str, keep_ids: bool = True) -> ChunkTable:
     library = Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-    return ChunkTable(lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)], keep_ids)
+    spec = json.loads(tokenizer)
+    special = [t["content"].lower().encode() for t in spec["added_tokens"]]
+
+    def lower(data: np.ndarray) -> np.ndarray:
+        """ASCII capitals as small letters, except before wider characters, which may join them, and beside special tokens."""
+        capital = (data >= ord("A")) & (data <= ord("Z"))
+        capital[:-1] &= data[1:] < 128
+        lowered = data + capital.astype(np.uint8) * np.uint8(32)
+        raw = lowered.tobytes()
+        return data if any(s in raw for s in special) else lowered
+
+    folds = {"fold": lower} if '"Lowercase"' in json.dumps(spec["normalizer"]) else {}
+    return ChunkTable(lambda texts: [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)], keep_ids, **folds)
