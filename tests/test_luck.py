@@ -1,9 +1,11 @@
 """The timing test against plain loops over all shifts."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from tideline.operators.luck import timing_luck
 from tideline.plans import standard_jobs as sj
 
 
@@ -24,3 +26,11 @@ def test_scores_equal_plain_loops(spark, data_dir):
         r = got[symbol]
         assert (r.days, r.as_good, r.p_value) == (m, as_good, as_good / m)
         assert (r.actual_score, r.chance_score) == pytest.approx((scores[0], sum(scores) / m), rel=1e-9, abs=1e-15)
+
+
+def test_a_single_day_has_no_score_and_harms_no_other_symbol(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [("NEW", day, 10.0, 1), ("OLD", day, 10.0, 1), ("OLD", day + dt.timedelta(days=1), 11.0, 1)]
+    signals = spark.createDataFrame(rows, "symbol string, date date, close double, side int")
+    (only,) = timing_luck(signals).collect()
+    assert (only.symbol, only.days, only.as_good) == ("OLD", 1, 1)

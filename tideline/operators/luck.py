@@ -29,7 +29,7 @@ def timing_luck(signals: DataFrame, key: Sequence[str] = ("symbol",)) -> DataFra
         rows = rows.sort_values("_day")
         close, sides = rows["close"].to_numpy(), rows["side"].to_numpy("float64")[:-1]
         if not len(sides):
-            return rows[key].head(0)
+            return pd.DataFrame()
         returns = close[1:] / close[:-1] - 1
         scores = shifted_scores(sides, returns)
         as_good = int((scores >= scores[0] - 1e-9 * np.abs(returns).mean()).sum())
