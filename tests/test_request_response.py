@@ -29,3 +29,17 @@ def test_answers_hold_each_requests_tables(spark, data_dir):
     assert str(last.last_date) == daily[-1]["date"]
     seqs = [r.seq for r in answer.where((F.col("run_id") == one) & (F.col("part") == "daily")).collect()]
     assert sorted(seqs) == list(range(1, len(seqs) + 1))
+
+
+def test_the_days_of_requests_are_not_stored(spark, data_dir, monkeypatch):
+    stored = []
+
+    def store(df, *job):
+        stored.append(materialize(df, *job))
+        return stored[-1]
+
+    materialize = rj.materialize
+    monkeypatch.setattr(rj, "materialize", store)
+    answer = rj.request_response(spark, os.path.join(data_dir, "sf0.001"))
+    days = answer.where("part = 'daily'").count()
+    assert stored and days > 10 * max(df.where("run_id IS NOT NULL").count() for df in stored if "run_id" in df.columns)
