@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tideline.operators import bars
 from tideline.plans import backtest as bt
+from tideline.plans import bar_store
 from tideline.plans import maintenance_jobs as mj
 from tideline.plans import request_jobs as rj
 from tideline.plans.bar_store import BarStore
-from tideline.session import run_dir
+from tideline.session import materialize, run_dir
 from tideline.sources.tables import read_fetched_bars, read_instruments, read_run_requests
 from tideline.streaming import jobs as stj
 
@@ -49,6 +50,16 @@ def test_merge_reports_only_changed_symbols(spark, data_dir):
     assert changed <= {"QLX"}
 
 
+def test_a_merge_compares_its_versions_only_when_asked(spark, data_dir, monkeypatch):
+    raw = read_fetched_bars(spark, os.path.join(data_dir, "sf0.001"))
+    store = BarStore(spark, run_dir(spark, "test_on_demand") + "/bars", buckets=4)
+    stored = []
+    monkeypatch.setattr(bar_store, "materialize", lambda df, *job: stored.append(materialize(df, *job)) or stored[-1])
+    changed = store.merge(raw)
+    assert len(stored) == 1 and "_order" in stored[0].columns  # the arriving bars
+    assert changed.count() == store.clean().select("symbol").distinct().count() > 0
+
+
 def test_incremental_refresh_equals_full_recompute(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     clean = bars.ingest(read_fetched_bars(spark, root))

@@ -150,7 +150,9 @@ class BarStore(BucketedTable):
 
         Only buckets that receive rows are read and rewritten.  A bar changes
         when its newest version is new or newer than the stored one; a symbol's
-        clean bars change when such a bar is, or was, clean.
+        clean bars change when such a bar is, or was, clean.  The symbols are found when they are
+        read, which must be before the versions on both sides of the merge expire; most
+        callers need only the merged table.
         """
         incoming = materialize(newest_versions(raw_batch).withColumn("bucket", bucket_of("symbol", self.buckets)))
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
@@ -166,7 +168,7 @@ class BarStore(BucketedTable):
         diff = after.join(before, ["symbol", "date"], "left").where(
             (F.col("_old").isNull() | (F.col("_old") != F.col("_order")))
             & (F.col("_is_clean") | F.coalesce(F.col("_was_clean"), F.lit(False))))
-        return materialize(diff.select("symbol").distinct())
+        return diff.select("symbol").distinct()
 
     def clean(self) -> DataFrame:
         """The clean bars table (columns as produced by a full ingest)."""

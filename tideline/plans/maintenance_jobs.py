@@ -94,6 +94,7 @@ def refresh_daily(store: BarStore, daily: BucketedTable, symbols: DataFrame) ->
     Only the buckets holding these symbols are rewritten; rows of other
     symbols in those buckets are carried over unchanged.
     """
+    symbols = materialize(symbols)
     replace_symbols(daily, symbols, _daily_for(store.clean().join(symbols, "symbol", "left_semi")), bt.DAILY_COLS)
 
 
