@@ -4,9 +4,12 @@ import os
 
 import pytest
 
+from tideline.operators import bars
 from tideline.plans import data_jobs as dj
 from tideline.plans import request_jobs as rj
 from tideline.plans import standard_jobs as sj
+from tideline.plans.bar_store import newest_versions
+from tideline.sources.tables import read_fetched_bars
 
 
 def plan_text(df):
@@ -46,3 +49,14 @@ def test_positions_account_and_returns_share_one_shuffle(spark, data_dir):
     daily = plan_text(sj.daily_returns(spark, os.path.join(data_dir, "sf0.001")))
     signals = plan_text(sj.exposure_signals(spark, os.path.join(data_dir, "sf0.001")))
     assert daily.count("Exchange hashpartitioning") == signals.count("Exchange hashpartitioning") + 1
+
+
+def test_whole_bars_are_chosen_row_by_row(spark, data_dir):
+    raw = read_fetched_bars(spark, os.path.join(data_dir, "sf0.001"))
+    for choice in (bars.current_bars(raw), newest_versions(raw)):
+        assert "max_by" not in plan_text(choice)  # one comparison for the row, not one for each column
+
+
+def test_gaps_are_found_from_prices_alone(spark, data_dir):
+    text = plan_text(dj.load_current_prices(spark, os.path.join(data_dir, "sf0.001")))
+    assert "volume" not in text and "adj_close" not in text

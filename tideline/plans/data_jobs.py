@@ -21,9 +21,14 @@ def load_current_bars(spark: SparkSession, root: str) -> DataFrame:
     return bars.current_bars(read_fetched_bars(spark, root))
 
 
+def load_current_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Open and close of the current version of every (symbol, date), clean or not."""
+    return bars.current_prices(read_fetched_bars(spark, root))
+
+
 def load_clean_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Clean daily bars: the input of every backtest."""
-    return bars.clean_bars(load_current_bars(spark, root))
+    """Open and close of every clean daily bar: the input of every backtest."""
+    return bars.clean_bars(load_current_prices(spark, root))
 
 
 def ingest_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -41,7 +46,7 @@ def ingest_bars(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def missing_price_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current bars whose open or close is missing, with flags saying which."""
-    return bars.missing_price_rows(load_current_bars(spark, root))
+    return bars.missing_price_rows(load_current_prices(spark, root))
 
 
 def bad_price_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +56,7 @@ def bad_price_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: current, missing, non-positive and clean bar counts."""
-    return bars.quality_report(load_current_bars(spark, root))
+    return bars.quality_report(load_current_prices(spark, root))
 
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +74,7 @@ def bar_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def redownload_plan(spark: SparkSession, root: str) -> DataFrame:
     """The stretches of trading days missing from each symbol's clean history, as ranges to download again."""
-    return gaps.missing_stretches(materialize(load_current_bars(spark, root)), current_instruments(spark, root))
+    return gaps.missing_stretches(materialize(load_current_prices(spark, root)), current_instruments(spark, root))
 
 
 def fetch_delivery_check(spark: SparkSession, root: str) -> DataFrame:
