@@ -34,6 +34,23 @@ def test_every_month_gives_a_version_and_three_stay(spark, data_dir):
         values = now
 
 
+def test_a_merge_moves_only_the_symbols_of_its_batch(spark, data_dir, monkeypatch):
+    raw = read_fetched_bars(spark, os.path.join(data_dir, "sf0.001"))
+    symbols = sorted(r.symbol for r in raw.select("symbol").distinct().collect())
+    store = BarStore(spark, run_dir(spark, "test_merge"), buckets=1)
+    store.initialize(raw)
+    replace, moved = BarStore.replace, []
+
+    def noted(self, df, *rest):
+        moved.extend(r.symbol for r in df.select("symbol").distinct().collect())
+        replace(self, df, *rest)
+
+    monkeypatch.setattr(BarStore, "replace", noted)
+    store.merge(raw.where(raw.symbol == symbols[0]))
+    assert len(symbols) > 1 and moved == symbols[:1]
+    assert as_rows(store.clean().toPandas()) == as_rows(bars.ingest(raw).toPandas())
+
+
 def test_removal_is_finished_after_a_stop(spark, data_dir, monkeypatch):
     raw = read_fetched_bars(spark, os.path.join(data_dir, "sf0.001"))
     store = BarStore(spark, run_dir(spark, "test_expiry"), buckets=4)

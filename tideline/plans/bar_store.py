@@ -5,7 +5,8 @@ The store keeps, for every ``(symbol, date)``, the current version of the bar
 arriving row is newer.  The table is partitioned into ``buckets`` by a hash of
 the symbol.  A merge reads only the buckets its batch touches, takes the
 newest version per bar across stored and arriving rows, and replaces just
-those buckets.  Taking the newest version is
+those buckets.  Other symbols of these buckets are copied as they are read, so only the
+symbols of the batch are shuffled.  Taking the newest version is
 idempotent and order-free, so merging a batch twice, or batches in any
 order, ends in the same table as one full ingest.
 
@@ -41,16 +42,20 @@ def bucket_of(symbol_col: str = "symbol", buckets: int = 64):
 
 def newest_versions(raw: DataFrame) -> DataFrame:
     """Current bar per ``(symbol, date)`` of raw rows, with its delivery order kept."""
-    rows = bars.normalize_raw(raw)
-    picked = [F.max_by(c, "_order").alias(c)
-              for c in bars.PRICE_COLS + ["volume", "fetch_id", "fetched_at"]]
-    return (rows.groupBy("symbol", "bar_date").agg(*picked, F.max("_order").alias("_order"))
-            .withColumnRenamed("bar_date", "date").select(*STATE_COLS))
+    return bars.current_bars(raw).withColumn("_order", bars.delivery_order()).select(*STATE_COLS)
 
 
 def _merge_versions(df: DataFrame) -> DataFrame:
-    picked = [F.max_by(c, "_order").alias(c) for c in STATE_COLS[2:-1]]
-    return df.groupBy("symbol", "date").agg(*picked, F.max("_order").alias("_order")).select(*STATE_COLS)
+    return bars.newest_rows(df).withColumn("_order", bars.delivery_order()).select(*STATE_COLS)
+
+
+def of_symbols(df: DataFrame, symbols: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose symbol is among ``symbols`` or, with ``left_anti``, is not.
+
+    The symbols are broadcast, as there is one row for each, so ``df`` stays where it is read.
+    """
+    named = F.broadcast(symbols.select(F.col("symbol").alias("_named")))
+    return df.join(named, F.col("symbol").eqNullSafe(F.col("_named")), how)
 
 
 @dataclass
@@ -101,11 +106,18 @@ class BucketedTable:
         folders = [f for b, f in self.folders(version).items() if buckets is None or b in buckets]
         return self.spark.read.parquet(*folders) if folders else None
 
-    def replace(self, df: DataFrame, touched: list[int] | None = None) -> None:
-        """Replace the ``touched`` buckets, or the whole table, by ``df``, as a new version."""
+    def replace(self, df: DataFrame, touched: list[int] | None = None, unchanged: DataFrame | None = None) -> None:
+        """Replace the ``touched`` buckets, or the whole table, by ``df``, as a new version.
+
+        ``unchanged`` are further rows of these buckets that the table has already.  They are
+        written by the tasks that read them.
+        """
         data = f"{self.path}/data/{uuid.uuid4().hex}"
-        (df.withColumn("bucket", bucket_of("symbol", self.buckets)).repartition("bucket", "symbol")
-         .sortWithinPartitions("bucket", "symbol", "date").write.partitionBy("bucket").parquet(data))
+        bucket = bucket_of("symbol", self.buckets)
+        rows = df.withColumn("bucket", bucket).repartition("bucket", "symbol")
+        if unchanged is not None:
+            rows = rows.unionByName(unchanged.withColumn("bucket", bucket))
+        rows.sortWithinPartitions("bucket", "symbol", "date").write.partitionBy("bucket").parquet(data)
         written = {r.bucket: f"{data}/bucket={r.bucket}" for r in self.spark.read.schema("bucket int").parquet(data).distinct().collect()}
         self._written |= set(written.values())
         kept = {} if touched is None else {b: f for b, f in self.folders().items() if b not in touched}
@@ -158,13 +170,18 @@ class BarStore(BucketedTable):
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return self.spark.createDataFrame([], "symbol string")
+        symbols = incoming.select("symbol").distinct()
         incoming = incoming.select(*STATE_COLS)
         stored = self.read(touched)
-        stored = incoming.limit(0) if stored is None else stored.select(*STATE_COLS)
-        self.replace(_merge_versions(stored.unionByName(incoming)), touched)
+        if stored is None:
+            stored, unchanged = incoming.limit(0), None
+        else:
+            stored = stored.select(*STATE_COLS)
+            stored, unchanged = of_symbols(stored, symbols), of_symbols(stored, symbols, "left_anti")
+        self.replace(_merge_versions(stored.unionByName(incoming)), touched, unchanged)
         is_clean = ~(bars.missing_flag() | bars.non_positive_flag())
         before = stored.select("symbol", "date", F.col("_order").alias("_old"), is_clean.alias("_was_clean"))
-        after = self.read(touched).select("symbol", "date", "_order", is_clean.alias("_is_clean"))
+        after = of_symbols(self.read(touched), symbols).select("symbol", "date", "_order", is_clean.alias("_is_clean"))
         diff = after.join(before, ["symbol", "date"], "left").where(
             (F.col("_old").isNull() | (F.col("_old") != F.col("_order")))
             & (F.col("_is_clean") | F.coalesce(F.col("_was_clean"), F.lit(False))))
@@ -177,7 +194,8 @@ class BarStore(BucketedTable):
     def changes(self, version: int, before: int | None) -> dict[str, int]:
         """How many clean bars ``version`` added, removed and changed since the version ``before``.
 
-        Only buckets that differ between the two are read.
+        Only buckets that differ between the two are read, and only symbols whose bars differ
+        in sum are compared bar by bar.
         """
         new, old = self.folders(version), self.folders(before) if before else {}
         differing = {b for b in new.keys() | old.keys() if new.get(b) != old.get(b)}
@@ -187,7 +205,11 @@ class BarStore(BucketedTable):
         side = lambda df, name: bars.clean_bars(df).select("symbol", "date", values.alias(name))
         after = side(self.state().limit(0) if after is None else after, "_after")
         previous = side(self.state().limit(0) if previous is None else previous, "_before")
-        both = after.join(previous, ["symbol", "date"], "full_outer")
+        digest = lambda df, sign: df.select("symbol", (sign * F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("_digest"))
+        differing = (digest(after, 1).unionByName(digest(previous, -1)).groupBy("symbol")
+                     .agg(F.sum("_digest").alias("_digest")).where("_digest != 0"))
+        differing = materialize(differing.select("symbol"), "differing-symbols")
+        both = of_symbols(after, differing).join(of_symbols(previous, differing), ["symbol", "date"], "full_outer")
         return both.agg(
             F.count_if(F.col("_before").isNull()).alias("added"), F.count_if(F.col("_after").isNull()).alias("removed"),
             F.count_if(F.col("_before").isNotNull() & F.col("_after").isNotNull() & (F.col("_before") != F.col("_after"))).alias("changed"),
