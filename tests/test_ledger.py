@@ -103,6 +103,15 @@ def test_rolling_returns_need_full_windows(spark):
     assert len(stats) == 2 and all(r.ret is None and r.volatility is None for r in stats)
 
 
+def test_rolling_returns_from_earlier_values_equal_summed_ones(spark):
+    daily = account(spark, [(100 + i % 7, ("cash", "long", "short")[i % 3]) for i in range(300)], dates=days(300))
+    looked_up, summed = (ret.rolling_returns(df, KEY).orderBy("date").collect() for df in (
+        ret.rolling_from_earlier(ret.add_earlier_values(daily, KEY)), ret.add_rolling_returns(daily, KEY)))
+    assert [r.date for r in looked_up] == [r.date for r in summed] and len(summed) == 48
+    for a, b in zip(looked_up, summed):
+        assert (a.strategy_return, a.hold_return) == pytest.approx((b.strategy_return, b.hold_return), rel=1e-9, abs=1e-12)
+
+
 def test_annual_returns_fill_empty_years(spark):
     daily = account(spark, [(100, "cash"), (110, "cash")],
                     dates=[dt.date(2019, 12, 31), dt.date(2021, 1, 4)])

@@ -10,6 +10,7 @@ import pytest
 from tideline.plans import backtest as bt
 from tideline.plans import request_jobs as rj
 from tideline.plans import standard_jobs as sj
+from tideline.sources import sinks
 
 TOLERANCE = 1e-9
 
@@ -62,6 +63,18 @@ def test_a_backtest_of_any_setting_equals_a_plain_run(spark, root, clean, tmp_pa
     assert sorted(os.listdir(tmp_path / "out")) == ["annual", "bars", "daily", "indicators", "ledger", "rolling"]
 
 
+def test_a_backtest_computes_each_of_its_tables_once(spark, data_dir, tmp_path, monkeypatch):
+    passes, write = [], sinks.write_table
+
+    def noting(df, path, **how):
+        passes.append(df._jdf.queryExecution().executedPlan().toString().count("FlatMapGroupsInPandas"))
+        write(df, path, **how)
+
+    monkeypatch.setattr(sinks, "write_table", noting)
+    sj.backtest(spark, os.path.join(data_dir, "sf0.001"), out=str(tmp_path / "out"))
+    assert len(passes) == 6 and sum(passes) == 1  # the averages of a symbol's whole history
+
+
 def test_run_summaries_equal_runs_taken_alone(spark, root, clean):
     got = {r.run_id: r for r in rj.run_summary(spark, root).collect()}
     series = {symbol: days.sort_values("date") for symbol, days in clean.groupby("symbol")}

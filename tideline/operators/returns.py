@@ -40,6 +40,21 @@ def add_rolling_returns(df: DataFrame, key: Sequence[str], rows: int = settings.
             .drop("_complete"))
 
 
+def add_earlier_values(df: DataFrame, key: Sequence[str], rows: int = settings.ROLLING_ROWS) -> DataFrame:
+    """Attach what ``rolling_from_earlier`` needs: the value and close from which each row's window starts.
+
+    They are looked up, so a row costs the same however long the window is, where
+    ``add_rolling_returns`` adds up a window for every row.
+    """
+    by_date = Window.partitionBy(*key).orderBy("date")
+    present = F.col("strategy_log_return").isNotNull() & F.col("hold_log_return").isNotNull()
+    df = df.withColumn("_returns", F.count_if(present).over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
+    earlier = lambda column: F.lag(column, rows).over(by_date)
+    complete = F.col("_returns") - earlier("_returns") == rows
+    return df.withColumns({"earlier_value": F.when(complete, earlier("strategy_value")),
+                           "earlier_close": F.when(complete, earlier("close"))}).drop("_returns")
+
+
 def rolling_from_earlier(df: DataFrame) -> DataFrame:
     """``add_rolling_returns`` for rows that carry the value and close from which their window starts.
 

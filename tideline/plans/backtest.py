@@ -21,6 +21,8 @@ from tideline.operators import indicators as ind
 from tideline.operators import ledger as led
 from tideline.operators import returns as ret
 from tideline.operators import signals as sig
+from tideline.session import materialize
+from tideline.sources import sinks
 
 
 def evaluate(rows: DataFrame, key: Sequence[str], price: str = "close") -> DataFrame:
@@ -69,9 +71,12 @@ def signal_rows(clean: DataFrame, run: StandardRun = STANDARD) -> DataFrame:
     because every earlier bar feeds the averages.
     """
     history = clean.where(F.col("date") <= F.lit(run.end))
-    df = ind.trim_warmup(whole_history_indicators(history, run), run.sma_window)
-    df = df.where(F.col("date") >= F.lit(run.start))
-    return df.withColumn("capital", F.lit(float(run.capital)))
+    return in_range(ind.trim_warmup(whole_history_indicators(history, run), run.sma_window), run)
+
+
+def in_range(indicators: DataFrame, run: StandardRun) -> DataFrame:
+    """The rows of ``indicators`` in the run's date range, with its capital."""
+    return indicators.where(F.col("date").between(F.lit(run.start), F.lit(run.end))).withColumn("capital", F.lit(float(run.capital)))
 
 
 def standard_daily(clean: DataFrame, run: StandardRun = STANDARD) -> DataFrame:
@@ -85,30 +90,21 @@ DAILY_COLS = ["symbol", "date", "close", "exposure", "trade_qty", "balance", "ho
               "strategy_value", "hold_log_return", "strategy_log_return"]
 
 
-@dataclass(frozen=True)
-class BacktestResult:
-    """The tables of one rule setting over every symbol, as lazy DataFrames."""
-
-    bars: DataFrame
-    indicators: DataFrame
-    ledger: DataFrame
-    daily: DataFrame
-    rolling: DataFrame
-    annual: DataFrame
-
-
-def backtest(clean: DataFrame, run: StandardRun = STANDARD) -> BacktestResult:
-    """Run one parameter set over every symbol of a clean bars table.
+def write_tables(clean: DataFrame, run: StandardRun, out: str) -> None:
+    """Run one parameter set over every symbol of ``clean`` and write its six tables under ``out``.
 
-    ``clean`` may hold any number of symbols; filter it first to run a few.
+    They are bars, indicators, ledger, daily, rolling and annual.  Each step starts from the table
+    that the step before has written, so no step is computed twice, and what only picks columns
+    or rows of a table stays in the order that the table has: symbol by symbol.
     """
-    daily = standard_daily(clean, run)
-    with_rolling = ret.add_rolling_returns(daily, ["symbol"])
-    return BacktestResult(
-        bars=clean,
-        indicators=ind.trim_warmup(whole_history_indicators(clean, run), run.sma_window),
-        ledger=daily.select(*LEDGER_COLS),
-        daily=daily.select(*DAILY_COLS),
-        rolling=ret.rolling_returns(with_rolling, ["symbol"]),
-        annual=ret.annual_returns(daily, ["symbol"]),
-    )
+    spark = clean.sparkSession
+    sinks.write_table(clean, f"{out}/bars", key=["symbol"])
+    history = whole_history_indicators(spark.read.parquet(f"{out}/bars"), run)
+    sinks.write_table(ind.trim_warmup(history, run.sma_window), f"{out}/indicators")
+    rows = in_range(spark.read.parquet(f"{out}/indicators"), run)
+    days = ret.add_earlier_values(evaluate(rows, ["symbol"], price=run.price), ["symbol"])
+    whole = materialize(ret.rolling_from_earlier(days), "backtest-days")
+    sinks.write_table(whole.select(*LEDGER_COLS), f"{out}/ledger")
+    sinks.write_table(whole.select(*DAILY_COLS), f"{out}/daily")
+    sinks.write_table(ret.rolling_returns(whole, ["symbol"]), f"{out}/rolling")
+    sinks.write_table(ret.annual_returns(whole, ["symbol"]), f"{out}/annual")

@@ -400,8 +400,5 @@ LONG_RUN = bt.StandardRun(sma_window=200, start=dt.date(2005, 1, 1), end=dt.date
 def backtest(spark: SparkSession, root: str, run: bt.StandardRun = LONG_RUN, out: str | None = None) -> DataFrame:
     """Run one setting over every symbol: write its six tables under ``out`` and return the daily one."""
     out = out or run_dir(spark, "backtest")
-    bars = materialize(load_clean_bars(spark, root))
-    tables = bt.backtest(bars, run)
-    for name in ("bars", "indicators", "ledger", "daily", "rolling", "annual"):
-        sinks.write_table(getattr(tables, name), f"{out}/{name}", key=KEY)
-    return sinks.read_back(spark, f"{out}/daily", tables.daily)
+    bt.write_tables(load_clean_bars(spark, root), run, out)
+    return spark.read.parquet(f"{out}/daily")
