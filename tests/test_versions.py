@@ -7,6 +7,7 @@ import pytest
 from test_history import as_rows, bars_landed_by, deliveries
 
 from tideline.operators import bars
+from tideline.plans import bar_store
 from tideline.plans import maintenance_jobs as mj
 from tideline.plans import request_jobs as rj
 from tideline.plans import sweep
@@ -51,6 +52,14 @@ def test_a_merge_moves_only_the_symbols_of_its_batch(spark, data_dir, monkeypatc
     assert as_rows(store.clean().toPandas()) == as_rows(bars.ingest(raw).toPandas())
 
 
+def test_the_first_merge_chooses_bars_once(spark, data_dir, monkeypatch):
+    raw = read_fetched_bars(spark, os.path.join(data_dir, "sf0.001"))
+    store, again = BarStore(spark, run_dir(spark, "test_first_merge")), []
+    monkeypatch.setattr(bar_store, "_merge_versions", lambda df: again.append(df) or df)
+    store.merge(raw)
+    assert not again and as_rows(store.clean().toPandas()) == as_rows(bars.ingest(raw).toPandas())
+
+
 def test_removal_is_finished_after_a_stop(spark, data_dir, monkeypatch):
     raw = read_fetched_bars(spark, os.path.join(data_dir, "sf0.001"))
     store = BarStore(spark, run_dir(spark, "test_expiry"), buckets=4)

@@ -173,12 +173,13 @@ class BarStore(BucketedTable):
         symbols = incoming.select("symbol").distinct()
         incoming = incoming.select(*STATE_COLS)
         stored = self.read(touched)
-        if stored is None:
-            stored, unchanged = incoming.limit(0), None
+        if stored is None:  # the newest versions of the batch are all there are
+            stored, unchanged, merged = incoming.limit(0), None, incoming
         else:
             stored = stored.select(*STATE_COLS)
             stored, unchanged = of_symbols(stored, symbols), of_symbols(stored, symbols, "left_anti")
-        self.replace(_merge_versions(stored.unionByName(incoming)), touched, unchanged)
+            merged = _merge_versions(stored.unionByName(incoming))
+        self.replace(merged, touched, unchanged)
         is_clean = ~(bars.missing_flag() | bars.non_positive_flag())
         before = stored.select("symbol", "date", F.col("_order").alias("_old"), is_clean.alias("_was_clean"))
         after = of_symbols(self.read(touched), symbols).select("symbol", "date", "_order", is_clean.alias("_is_clean"))
